@@ -191,7 +191,7 @@ def parse_integer(field: str | Column) -> Column:
 def parse_iso_date(field: str | Column) -> Column:
     """A cleaned field as a date when it is exactly yyyy-mm-dd and a real day, else null."""
     c = clean_field(field)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def week_start(date: str | Column = "date") -> Column:

@@ -80,11 +80,11 @@ def kpi_summaries(eligible: DataFrame, extra_keys: tuple[str, ...] = ()) -> Data
     """
     grouped = eligible.groupingSets(
         [[*extra_keys, "tester_id"], [*extra_keys, "device"]], *extra_keys, "tester_id", "device"
-    ).agg(*kpi_aggregates(), F.grouping_id("tester_id", "device").alias("_gid"))
+    ).agg(*kpi_aggregates(), F.grouping("device").alias("_tester_level"))
     stacked = grouped.select(
         *extra_keys,
-        F.when(F.col("_gid") == 1, F.lit(TESTER)).otherwise(F.lit(DEVICE)).alias("level"),
-        F.when(F.col("_gid") == 1, F.col("tester_id")).otherwise(F.col("device")).alias("key"),
+        F.when(F.col("_tester_level") == 1, F.lit(TESTER)).otherwise(F.lit(DEVICE)).alias("level"),
+        F.when(F.col("_tester_level") == 1, F.col("tester_id")).otherwise(F.col("device")).alias("key"),
         "avg_oee",
         "avg_yield",
         "total_units_tested",
