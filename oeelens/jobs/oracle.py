@@ -1,2 +1,57 @@
-def oracle_queries():
-    return {}
+"""Reference SQL for the named jobs, for testing them against an independent engine.
+
+Each ``sql/<job>.sql`` states in DuckDB SQL what the job of that name returns, over the
+tables registered as views under their own names. Shared steps live in prefix files of
+common table expressions (``metric_path``, ``landing_fields``, ``stream_rows``,
+``dataset_checks``); a job file that starts with a comma continues the prefix's ``WITH``
+list, one that starts with ``WITH`` stands alone, and any other is the final ``SELECT``.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+PREFIXES = ("metric_path", "landing_fields", "stream_rows", "dataset_checks")
+
+# Jobs whose SQL builds on a prefix other than the metric path.
+PREFIX_OF = {
+    "landing_rows_typed": "landing_fields",
+    "landing_incremental_load": "landing_fields",
+    "streaming_landing_ingest": "landing_fields",
+    "coerce_numeric": "landing_fields",
+    "coerce_date": "landing_fields",
+    "streaming_daily_heartbeat": "stream_rows",
+    "streaming_quality_monitor": "stream_rows",
+    "identifier_null_check": "dataset_checks",
+    "core_missing_rate": "dataset_checks",
+    "quality_gate": "dataset_checks",
+    "batch_release_gate": "dataset_checks",
+}
+
+# The full run needs both the gate checks and the KPI path.
+COMBINED = {"oee_full_run": ("dataset_checks", "metric_path")}
+
+
+def _text(name: str) -> str:
+    return resources.files("oeelens.jobs").joinpath("sql", f"{name}.sql").read_text().strip()
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--")).strip()
+
+
+def job_sql(name: str) -> str:
+    """The complete DuckDB statement for job ``name``."""
+    body = _strip_comments(_text(name))
+    if body.upper().startswith("WITH"):
+        return body
+    prefixes = COMBINED.get(name, (PREFIX_OF.get(name, "metric_path"),))
+    ctes = ",\n".join(_strip_comments(_text(p)) for p in prefixes)
+    return f"WITH {ctes}\n{body}"
+
+
+def oracle_queries() -> dict[str, str]:
+    """Every job that has reference SQL, by name."""
+    folder = resources.files("oeelens.jobs").joinpath("sql")
+    names = sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return {n: job_sql(n) for n in names if n not in PREFIXES}
