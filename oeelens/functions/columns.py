@@ -165,9 +165,14 @@ def null_token_to_null(field: str | Column) -> Column:
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
+# White space removed from both ends of a landed field: space, tab, line breaks, form feed
+# and vertical tab.
+OUTER_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_outer_space(field: str | Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col(field), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (a plain character trim, no regex)."""
+    return F.btrim(col(field), F.lit(OUTER_SPACE))
 
 
 def clean_field(field: str | Column) -> Column:
@@ -175,23 +180,43 @@ def clean_field(field: str | Column) -> Column:
     return null_token_to_null(strip_outer_space(field))
 
 
+def decimal_text(clean: str | Column) -> Column:
+    """Cleaned text as a double when it is a plain decimal number (may be infinite)."""
+    c = col(clean)
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+
+
+def finite(number: str | Column) -> Column:
+    """The number unless it is infinite or NaN."""
+    n = col(number)
+    return F.when(F.abs(n) < F.lit(float("inf")), n)
+
+
+def integer_text(clean: str | Column) -> Column:
+    """Cleaned text as a bigint when it is a whole number in range."""
+    c = col(clean)
+    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
+
+
+def iso_date_text(clean: str | Column) -> Column:
+    """Cleaned text as a date when it is exactly yyyy-mm-dd and a real day."""
+    c = col(clean)
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+
+
 def parse_decimal(field: str | Column) -> Column:
-    """A cleaned field as a finite double; text that is not a plain number gives null."""
-    c = clean_field(field)
-    number = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
-    return F.when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
+    """A raw field as a finite double; text that is not a plain number gives null."""
+    return finite(decimal_text(clean_field(field)))
 
 
 def parse_integer(field: str | Column) -> Column:
-    """A cleaned field as a bigint; anything but a whole number in range gives null."""
-    c = clean_field(field)
-    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
+    """A raw field as a bigint; anything but a whole number in range gives null."""
+    return integer_text(clean_field(field))
 
 
 def parse_iso_date(field: str | Column) -> Column:
-    """A cleaned field as a date when it is exactly yyyy-mm-dd and a real day, else null."""
-    c = clean_field(field)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    """A raw field as a date when it is exactly yyyy-mm-dd and a real day, else null."""
+    return iso_date_text(clean_field(field))
 
 
 def week_start(date: str | Column = "date") -> Column:

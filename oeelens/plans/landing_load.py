@@ -78,7 +78,7 @@ def incremental_load(
     files: DataFrame,
     rows: DataFrame,
     root: str,
-    days_per_chunk: int = 31,
+    days_per_chunk: int = 92,
     max_chunks: int | None = None,
 ) -> DataFrame:
     """Load every pending first delivery; return all typed rows loaded so far.
