@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from oeelens.functions.columns import BAD_DATA, MISSING_DATA, OK
 from oeelens.jobs.rows import eligible
 from oeelens.operators import kpis, metrics, quality
+from oeelens.session import materialize
 from oeelens.sources import tables
 
 
@@ -37,14 +38,14 @@ def oee_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tester_oee_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Testers ranked by unrounded mean OEE, best first, ties sharing a rank."""
-    return kpis.with_rank(tester_aggregates(spark, tables_dir)).select(
+    return kpis.with_rank(materialize(tester_aggregates(spark, tables_dir))).select(
         "tester_id", "avg_oee", "oee_rank"
     )
 
 
 def device_oee_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices ranked by unrounded mean OEE, best first, ties sharing a rank."""
-    return kpis.with_rank(device_aggregates(spark, tables_dir)).select(
+    return kpis.with_rank(materialize(device_aggregates(spark, tables_dir))).select(
         "device", "avg_oee", "oee_rank"
     )
 

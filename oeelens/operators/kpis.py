@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from oeelens.functions.columns import as_percent, exact_mean, oee_band
 from oeelens.operators.ranking import ranked_by_value
+from oeelens.session import materialize
 
 TESTER, DEVICE = "tester", "device"
 LEVEL_KEYS = {TESTER: "tester_id", DEVICE: "device"}
@@ -69,7 +70,7 @@ def with_rank(kpis: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
 
 def level_kpis(eligible: DataFrame, key: str) -> DataFrame:
     """Full KPI table of one level, keyed by its own id column."""
-    return with_rank(with_band(with_percentages(group_kpis(eligible, key))))
+    return with_rank(with_band(with_percentages(materialize(group_kpis(eligible, key)))))
 
 
 def kpi_summaries(eligible: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
@@ -81,7 +82,7 @@ def kpi_summaries(eligible: DataFrame, extra_keys: tuple[str, ...] = ()) -> Data
     grouped = eligible.groupingSets(
         [[*extra_keys, "tester_id"], [*extra_keys, "device"]], *extra_keys, "tester_id", "device"
     ).agg(*kpi_aggregates(), F.grouping("device").alias("_tester_level"))
-    stacked = grouped.select(
+    stacked = materialize(grouped).select(
         *extra_keys,
         F.when(F.col("_tester_level") == 1, F.lit(TESTER)).otherwise(F.lit(DEVICE)).alias("level"),
         F.when(F.col("_tester_level") == 1, F.col("tester_id")).otherwise(F.col("device")).alias("key"),

@@ -93,9 +93,32 @@ def classify(df: DataFrame, mean_filled: Sequence[str] = ("avg_test_time_sec",))
     return add_missing_flag(filled).withColumn("quality_flag", quality_label())
 
 
+def trusted_condition(measures: Sequence[str] = MEASURES) -> Column:
+    """True exactly for rows labelled OK, written as a conjunction of simple comparisons.
+
+    Equal to ``quality_label() == 'OK'`` (Spark orders NaN above every number, so each
+    negated rule is the opposite comparison), but unlike the label's CASE chain, the
+    null checks and the range tests on stored columns reach the Parquet scan as pushed
+    filters, so row groups that hold no trusted row can be skipped.
+    """
+    cond = F.lit(True)
+    for c in measures:
+        cond = cond & F.col(c).isNotNull()
+    return (
+        cond
+        & (F.col("units_tested") > 0)
+        & (F.col("units_out") >= 0)
+        & (F.col("units_out") <= F.col("units_tested"))
+        & (F.col("avg_test_time_sec") > 0)
+        & (F.col("planned_prod_min") > 0)
+        & (F.col("unplanned_downtime_min") >= 0)
+        & (F.col("unplanned_downtime_min") <= F.col("planned_prod_min"))
+    )
+
+
 def trusted_rows(classified: DataFrame) -> DataFrame:
     """Rows labelled OK."""
-    return classified.where(F.col("quality_flag") == OK)
+    return classified.where(trusted_condition())
 
 
 def quarantine_rows(df: DataFrame, mean_filled: Sequence[str] = ("avg_test_time_sec",)) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library relies on: adaptive execution re-plans joins and
 # coalesces or splits shuffle partitions from runtime sizes, including skewed ones.
@@ -38,6 +38,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for small per-key tables that later steps read more than once: they are read
+    back from the shared checkpoint folder instead of recomputing the scan behind them,
+    and a lost executor does not send the job back to the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/oeelens/{purpose}/{uuid.uuid4().hex}"
