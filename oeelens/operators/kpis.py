@@ -164,11 +164,12 @@ def totals_balance(summaries: DataFrame, eligible: DataFrame) -> DataFrame:
         F.sum(F.when(is_tester, F.col("total_units_tested"))).cast("long").alias("tester_units"),
         F.sum(F.when(is_device, F.col("total_units_tested"))).cast("long").alias("device_units"),
     )
-    rows = eligible.select(F.count(F.lit(1))).scalar()
-    units = eligible.select(F.sum("units_tested")).scalar()
-    out = level_totals.withColumns(
-        {"eligible_rows": rows.cast("long"), "eligible_units": units.cast("long")}
+    # One pass over the eligible rows for both figures; one row each side of the join.
+    eligible_totals = eligible.agg(
+        F.count(F.lit(1)).cast("long").alias("eligible_rows"),
+        F.sum("units_tested").cast("long").alias("eligible_units"),
     )
+    out = level_totals.crossJoin(eligible_totals)
     balanced = (
         (F.col("tester_samples") == F.col("device_samples"))
         & (F.col("device_samples") == F.col("eligible_rows"))
