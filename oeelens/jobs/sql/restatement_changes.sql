@@ -1,9 +1,13 @@
 WITH ranked AS (
     SELECT *,
            row_number() OVER (PARTITION BY date, tester_id, device
-                              ORDER BY loaded_at ASC, units_tested DESC NULLS LAST, units_out DESC NULLS LAST) AS first_pos,
+                              ORDER BY loaded_at ASC, units_tested DESC NULLS LAST, units_out DESC NULLS LAST,
+                                       planned_prod_min DESC NULLS LAST, unplanned_downtime_min DESC NULLS LAST,
+                                       avg_test_time_sec DESC NULLS LAST) AS first_pos,
            row_number() OVER (PARTITION BY date, tester_id, device
-                              ORDER BY loaded_at DESC, units_tested DESC NULLS LAST, units_out DESC NULLS LAST) AS last_pos
+                              ORDER BY loaded_at DESC, units_tested DESC NULLS LAST, units_out DESC NULLS LAST,
+                                       planned_prod_min DESC NULLS LAST, unplanned_downtime_min DESC NULLS LAST,
+                                       avg_test_time_sec DESC NULLS LAST) AS last_pos
     FROM tester_oee_daily
 )
 SELECT date, tester_id, device, count(DISTINCT loaded_at)::BIGINT AS versions,

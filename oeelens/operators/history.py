@@ -63,18 +63,20 @@ def duplicate_rows(fact: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> Da
 def restatement_changes(fact: DataFrame) -> DataFrame:
     """Keys loaded at two or more instants, with the change from first to last version.
 
-    first: least loaded_at; last: greatest loaded_at; ties go to more units tested, then
-    more units out, in both cases.
+    first: least loaded_at; last: greatest loaded_at. Ties on loaded_at go, in both
+    cases, to the version greatest in (units_tested, units_out, planned_prod_min,
+    unplanned_downtime_min, avg_test_time_sec), nulls lowest, as in the merge.
     """
     values = F.struct(
         F.col("loaded_at"), F.col("units_out"), F.col("unplanned_downtime_min")
     )
-    first_order = F.struct(
-        F.col("loaded_at"),
-        F.coalesce(-F.col("units_tested"), F.lit(2**63 - 1)),
-        F.coalesce(-F.col("units_out"), F.lit(2**63 - 1)),
-    )
-    last_order = F.struct(F.col("loaded_at"), F.col("units_tested"), F.col("units_out"))
+
+    def descending(c: str):
+        high = F.lit(2**63 - 1) if c in ("units_tested", "units_out") else F.lit(float("inf"))
+        return F.coalesce(-F.col(c), high)
+
+    first_order = F.struct(F.col("loaded_at"), *[descending(c) for c in RESTATEMENT_TIEBREAK])
+    last_order = F.struct(F.col("loaded_at"), *[F.col(c) for c in RESTATEMENT_TIEBREAK])
     grouped = fact.groupBy(*FACT_KEY).agg(
         F.count_distinct("loaded_at").cast("long").alias("versions"),
         F.min_by(values, first_order).alias("_first"),

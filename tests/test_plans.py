@@ -30,9 +30,16 @@ def test_trusted_filter_is_pushed_to_the_scan(spark, sf001):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    plan = plan_of(kpis.kpi_summaries(spark, sf001))
+    plan = plan_of(kpis.tester_aggregates(spark, sf001))
     scans = [line for line in plan.splitlines() if "device_targets.parquet" in line]
     assert scans and all("package" not in line and "updated_at" not in line for line in scans)
+    facts = [line for line in plan.splitlines() if "tester_oee_daily.parquet" in line and "units_tested" in line]
+    assert facts and all("loaded_at" not in line and "date" not in line.split("ReadSchema")[-1] for line in facts)
+
+
+def test_kpi_tables_read_the_fact_once(spark, sf001):
+    plan = plan_of(kpis.kpi_summaries(spark, sf001))
+    assert "tester_oee_daily.parquet" not in plan
 
 
 def test_landing_parse_stays_in_generated_code(spark, sf001):
