@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oeelens.functions.columns import OK, exact_sum, mean_from_exact_sum
+from oeelens.operators.joins import dimension_join
 
 
 def orphan_testers(fact: DataFrame, registry: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def platform_site_kpis(eligible: DataFrame, registry: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
     )
     attrs = registry.select("tester_id", "platform", "site")
-    placed = per_tester.join(attrs, on="tester_id", how="left")
+    placed = dimension_join(per_tester, attrs, ["tester_id"])
     return placed.groupBy("platform", "site").agg(
         mean_from_exact_sum(F.sum("_oee_sum"), F.sum("_oee_n")).alias("avg_oee"),
         mean_from_exact_sum(F.sum("_yield_sum"), F.sum("_yield_n")).alias("avg_yield"),

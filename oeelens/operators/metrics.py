@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oeelens.functions.columns import PERFORMANCE_CAP, availability, performance, unit_yield
+from oeelens.operators.joins import dimension_join
 from oeelens.operators.quality import classify, trusted_rows
 
 TARGET = "test_time_sec_target"
@@ -21,13 +22,12 @@ def device_target_join(fact: DataFrame, devices: DataFrame) -> DataFrame:
     """Left equi-join on exact device text that brings in only the target test time.
 
     A device listed twice in the dimension pairs each fact row with both rows, as an
-    equi-join does. The dimension side is pruned to two columns, so when it is small the
-    planner (statically or at runtime through adaptive execution) broadcasts it and the
-    fact is never shuffled; when it is large the join falls back to a sort-merge join,
-    whose skewed partitions adaptive execution splits.
+    equi-join does. The dimension side is pruned to two columns and broadcast when its
+    estimated size is small, so the fact is never shuffled; a large dimension is joined
+    by a sort-merge join whose skewed partitions adaptive execution splits.
     """
     dim = devices.select("device", TARGET)
-    return drop_stale_target(fact).join(dim, on="device", how="left").select(
+    return dimension_join(drop_stale_target(fact), dim, ["device"]).select(
         *[c for c in fact.columns if c != TARGET], TARGET
     )
 

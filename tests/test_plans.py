@@ -51,3 +51,20 @@ def test_daily_windows_are_partitioned_by_key(spark, sf001):
     plan = plan_of(trends.rolling_oee_7day(spark, sf001))
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("[tester_id" in line for line in windows)
+
+
+def test_small_dimension_is_broadcast_and_large_one_is_not(spark, sf001):
+    from oeelens.operators.joins import dimension_join
+    from oeelens.sources import tables
+
+    fact = tables.fact(spark, sf001)
+    dim = tables.devices(spark, sf001).select("device", "test_time_sec_target")
+    assert "BroadcastHashJoin" in plan_of(dimension_join(fact, dim, ["device"]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = plan_of(dimension_join(fact, dim, ["device"], max_broadcast_bytes=0))
+        assert "BroadcastHashJoin" not in shuffled and "SortMergeJoin" in shuffled
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
