@@ -77,4 +77,6 @@ BATCH_JOBS = {
     "batch_release_gate": validation.batch_release_gate,
     "coerce_numeric": landing.coerce_numeric,
     "coerce_date": landing.coerce_date,
+    "site_daily_oee": dimensions.site_daily_oee,
+    "weighted_tester_kpis": trends.weighted_tester_kpis,
 }

@@ -23,3 +23,8 @@ def unknown_device_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def platform_site_oee(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPIs per tester platform and site; unregistered testers form the null group."""
     return dimensions.platform_site_kpis(eligible(spark, tables_dir), tables.testers(spark, tables_dir))
+
+
+def site_daily_oee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily OEE, units, downtime and active testers per site of the tester registry."""
+    return dimensions.site_daily_kpis(eligible(spark, tables_dir), tables.testers(spark, tables_dir))

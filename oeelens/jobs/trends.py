@@ -119,3 +119,18 @@ def downtime_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "z_score",
         "is_anomaly",
     )
+
+
+def weighted_tester_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tester: volume-weighted yield and availability beside the unweighted mean OEE."""
+    return trends.weighted_kpis(eligible(spark, tables_dir)).select(
+        "tester_id",
+        "units_tested",
+        "units_out",
+        "weighted_yield",
+        "planned_min",
+        "downtime_min",
+        "weighted_availability",
+        "mean_oee",
+        "samples",
+    )

@@ -60,3 +60,27 @@ def platform_site_kpis(eligible: DataFrame, registry: DataFrame) -> DataFrame:
         F.sum("_rows").cast("long").alias("samples"),
         F.count_distinct("tester_id").cast("long").alias("testers"),
     )
+
+
+def site_daily_kpis(eligible: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per (date, site): mean OEE, units, downtime, testers and samples.
+
+    Rows are first reduced to one per (date, tester) with exact sums, so the registry
+    join pairs key-sized tables; testers absent from the registry form the null site.
+    """
+    per_tester_day = eligible.groupBy("date", "tester_id").agg(
+        exact_sum("oee").alias("_oee_sum"),
+        F.count("oee").alias("_oee_n"),
+        F.sum("units_tested").alias("_units"),
+        F.sum("unplanned_downtime_min").alias("_downtime"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    sites = registry.select("tester_id", "site")
+    placed = dimension_join(per_tester_day, sites, ["tester_id"])
+    return placed.groupBy("date", "site").agg(
+        mean_from_exact_sum(F.sum("_oee_sum"), F.sum("_oee_n")).alias("avg_oee"),
+        F.sum("_units").cast("long").alias("units_tested"),
+        F.sum("_downtime").cast("double").alias("downtime_min"),
+        F.count(F.lit(1)).cast("long").alias("testers"),
+        F.sum("_rows").cast("long").alias("samples"),
+    )

@@ -29,11 +29,6 @@ def row_rules() -> tuple[tuple[str, Column], ...]:
     )
 
 
-def column_mean(df: DataFrame, column: str) -> Column:
-    """The whole-table mean of ``column`` as a scalar subquery (null if all null)."""
-    return df.select(F.avg(F.col(column).cast("double"))).scalar()
-
-
 def mean_impute(
     df: DataFrame,
     columns: Sequence[str] = ("avg_test_time_sec",),
@@ -44,16 +39,25 @@ def mean_impute(
     The mean counts every non-null value, bad and repeated rows included. A column with
     no values stays null. With ``flag``, a boolean column marks rows where any listed
     column was filled.
+
+    The means are one global aggregate (partial per task, one row per task to the final
+    step), broadcast back as a single row: the broadcast holds exactly one row whatever
+    the data size, and the fact itself is never shuffled.
     """
     present = [c for c in columns if c in df.columns]
-    filled = {c: F.coalesce(F.col(c), column_mean(df, c)) for c in present}
-    out = df
+    if not present:
+        return df.withColumn(flag, F.lit(False)) if flag else df
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"_mean_{c}") for c in present])
+    joined = df.crossJoin(F.broadcast(means))
+    filled = {c: F.coalesce(F.col(c), F.col(f"_mean_{c}")) for c in present}
+    out = joined
     if flag:
         was_null = F.lit(False)
         for c in present:
-            was_null = was_null | (F.col(c).isNull() & filled[c].isNotNull())
+            was_null = was_null | (F.col(c).isNull() & F.col(f"_mean_{c}").isNotNull())
         out = out.withColumn(flag, was_null)
-    return out.withColumns({c: expr.cast(df.schema[c].dataType) for c, expr in filled.items()})
+    out = out.withColumns({c: expr.cast(df.schema[c].dataType) for c, expr in filled.items()})
+    return out.drop(*[f"_mean_{c}" for c in present])
 
 
 def any_null(columns: Sequence[str]) -> Column:

@@ -242,3 +242,28 @@ def downtime_anomalies(
         "is_anomaly",
         F.coalesce((F.col("history_days") >= min_history) & (F.col("z_score") > z_limit), F.lit(False)),
     )
+
+
+def weighted_kpis(eligible: DataFrame, key: str = "tester_id") -> DataFrame:
+    """Per key: ratio-of-sums yield and availability beside the unweighted mean OEE.
+
+    The floor KPIs average row ratios, so a short day counts as much as a full one.
+    Summing units and minutes first weighs each row by its volume instead.
+    """
+    sums = eligible.groupBy(key).agg(
+        F.sum("units_tested").cast("long").alias("units_tested"),
+        F.sum("units_out").cast("long").alias("units_out"),
+        F.sum("planned_prod_min").cast("double").alias("planned_min"),
+        F.sum("unplanned_downtime_min").cast("double").alias("downtime_min"),
+        exact_mean("oee").alias("mean_oee"),
+        F.count(F.lit(1)).cast("long").alias("samples"),
+    )
+    return sums.withColumns(
+        {
+            "weighted_yield": F.when(F.col("units_tested") > 0, F.col("units_out") / F.col("units_tested")),
+            "weighted_availability": F.when(
+                F.col("planned_min") > 0,
+                (F.col("planned_min") - F.col("downtime_min")) / F.col("planned_min"),
+            ),
+        }
+    )
