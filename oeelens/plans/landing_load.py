@@ -105,7 +105,12 @@ def incremental_load(
             break
         chunk = next_chunk + done
         deliveries = pending.where(F.col("arrival_day").isin(group)).select(*DELIVERY, "arrival_day")
-        lines = rows.join(deliveries.select(*DELIVERY), on=list(DELIVERY), how="left_semi")
+        # A plain range on arrived_at reaches the scan, so row groups of other chunks'
+        # deliveries are skipped by their statistics instead of being read and joined.
+        in_range = (F.col("arrived_at") >= F.lit(group[0]).cast("timestamp_ntz")) & (
+            F.col("arrived_at") < F.date_add(F.lit(group[-1]), 1).cast("timestamp_ntz")
+        )
+        lines = rows.where(in_range).join(deliveries.select(*DELIVERY), on=list(DELIVERY), how="left_semi")
         write_typed_chunk(typed_rows(lines), paths, chunk)
         write_table(deliveries.withColumn("chunk", F.lit(chunk)), f"{paths.ledger}/chunk={chunk}")
     return loaded_rows(spark, paths)

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library relies on: adaptive execution re-plans joins and
 # coalesces or splits shuffle partitions from runtime sizes, including skewed ones.
+# Set ``spark.sql.shuffle.partitions`` high on a cluster (for example a few thousand for
+# tens of terabytes); adaptive execution merges partitions down to the advisory size.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
