@@ -79,4 +79,6 @@ BATCH_JOBS = {
     "coerce_date": landing.coerce_date,
     "site_daily_oee": dimensions.site_daily_oee,
     "weighted_tester_kpis": trends.weighted_tester_kpis,
+    "device_changeover_loss": trends.device_changeover_loss,
+    "late_row_kpi_drift": trends.late_row_kpi_drift,
 }

@@ -134,3 +134,22 @@ def weighted_tester_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
         "mean_oee",
         "samples",
     )
+
+
+def device_changeover_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tester: daily OEE on single-device days against days with a device change."""
+    return trends.changeover_loss(eligible(spark, tables_dir)).select(
+        "tester_id",
+        "single_device_days",
+        "changeover_days",
+        "single_device_oee",
+        "changeover_oee",
+        "changeover_loss",
+    )
+
+
+def late_row_kpi_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and tester: how far late-loaded rows move the month's mean OEE."""
+    return trends.late_row_drift(eligible(spark, tables_dir)).select(
+        "month", "tester_id", "rows", "late_rows", "avg_oee_all", "avg_oee_on_time", "drift"
+    )

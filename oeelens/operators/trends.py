@@ -20,6 +20,7 @@ from oeelens.functions.columns import (
     mean_from_exact_sum,
     week_start,
 )
+from oeelens.functions.columns import fixed_point as fixed_point_of
 from oeelens.operators.quality import MEASURES, any_null, quality_label
 from oeelens.operators.validation import gate_status, missing_rate
 
@@ -267,3 +268,48 @@ def weighted_kpis(eligible: DataFrame, key: str = "tester_id") -> DataFrame:
             ),
         }
     )
+
+
+def changeover_loss(eligible: DataFrame, key: str = "tester_id") -> DataFrame:
+    """Per tester: mean daily OEE on days it ran one device against days it ran several.
+
+    Each (tester, date) is first reduced to its daily mean OEE and its number of distinct
+    devices, so a tester's days, not its rows, are compared.
+    """
+    daily = eligible.groupBy(key, "date").agg(
+        exact_mean("oee").alias("daily_oee"),
+        F.count_distinct("device").alias("_devices"),
+    )
+    single = F.col("_devices") == 1
+    per_key = daily.groupBy(key).agg(
+        F.count_if(single).cast("long").alias("single_device_days"),
+        F.count_if(~single).cast("long").alias("changeover_days"),
+        mean_from_exact_sum(
+            F.sum(F.when(single, fixed_point_of("daily_oee"))), F.count_if(single)
+        ).alias("single_device_oee"),
+        mean_from_exact_sum(
+            F.sum(F.when(~single, fixed_point_of("daily_oee"))), F.count_if(~single)
+        ).alias("changeover_oee"),
+    )
+    return per_key.withColumn("changeover_loss", F.col("single_device_oee") - F.col("changeover_oee"))
+
+
+def late_row_drift(eligible: DataFrame, grace_days: int = 2) -> DataFrame:
+    """Per (month, tester): mean OEE from rows loaded by the month's close against all rows.
+
+    A row is on time when it was loaded no later than ``grace_days`` full days after the
+    last day of its test month; drift is the all-rows mean minus the on-time mean.
+    """
+    month = F.trunc(F.col("date"), "month")
+    close = F.add_months(month, 1).cast("timestamp_ntz") + F.make_interval(days=F.lit(grace_days))
+    on_time = F.col("loaded_at").cast("timestamp_ntz") < close
+    scored = eligible.withColumns({"month": month, "_on_time": on_time, "_fp": fixed_point_of("oee")})
+    per_key = scored.groupBy("month", "tester_id").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count_if(~F.col("_on_time")).cast("long").alias("late_rows"),
+        mean_from_exact_sum(F.sum("_fp"), F.count("oee")).alias("avg_oee_all"),
+        mean_from_exact_sum(
+            F.sum(F.when(F.col("_on_time"), F.col("_fp"))), F.count_if(F.col("_on_time"))
+        ).alias("avg_oee_on_time"),
+    )
+    return per_key.withColumn("drift", F.col("avg_oee_all") - F.col("avg_oee_on_time"))
