@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(__file__))
-
-from oeelens.session import build_session  # noqa: E402
+from oeelens.session import build_session
 
 
 @pytest.fixture(scope="session")
