@@ -160,8 +160,18 @@ def start_quality_monitor(
     slightly out of order.
     """
     label = stream_label()
+    # The load time is a wall-clock time without a zone. Its seconds since 1970 read as
+    # UTC give an instant whose UTC day is the load day in any session time zone, so the
+    # one-day windows (aligned to UTC) are exactly the load days.
+    loaded = F.col("loaded_at").cast("timestamp_ntz")
+    wall_seconds = (
+        F.unix_date(F.to_date(loaded)).cast("long") * 86400
+        + F.hour(loaded) * 3600
+        + F.minute(loaded) * 60
+        + F.second(loaded)
+    )
     counts = (
-        fact_stream.withColumn("_loaded", F.col("loaded_at").cast("timestamp"))
+        fact_stream.withColumn("_loaded", F.timestamp_seconds(wall_seconds))
         .withWatermark("_loaded", allowed_lateness)
         .groupBy(F.window("_loaded", "1 day").alias("day"))
         .agg(
@@ -170,7 +180,15 @@ def start_quality_monitor(
             F.count_if(label == MISSING_DATA).alias("missing_rows"),
             F.count_if(label == BAD_DATA).alias("bad_rows"),
         )
-        .select(F.to_date(F.col("day.start")).alias("load_day"), "rows", "ok_rows", "missing_rows", "bad_rows")
+        .select(
+            F.date_from_unix_date(F.floor(F.unix_seconds(F.col("day.start")) / 86400).cast("int")).alias(
+                "load_day"
+            ),
+            "rows",
+            "ok_rows",
+            "missing_rows",
+            "bad_rows",
+        )
     )
     return _start(
         counts,
