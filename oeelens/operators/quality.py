@@ -73,17 +73,45 @@ def add_missing_flag(df: DataFrame, columns: Sequence[str] = MEASURES) -> DataFr
     return df.withColumn("missing_flag", any_null([c for c in columns if c in df.columns]))
 
 
-def first_broken_rule(measures: Sequence[str] = MEASURES) -> Column:
-    """Name of the first row rule a row breaks, or null for a clean row."""
-    expr = F.when(any_null(measures), F.lit(MISSING_RULE))
+UNPARSABLE_RULE = "unparsable_value"
+
+
+def first_broken_rule(
+    measures: Sequence[str] = MEASURES,
+    parse_errors: bool = False,
+    mean_filled: Sequence[str] = ("avg_test_time_sec",),
+) -> Column:
+    """Name of the first row rule a row breaks, or null for a clean row.
+
+    With ``parse_errors`` (tables typed from text), a measure that held text but failed
+    to parse is not missing: the row breaks ``unparsable_value`` instead, and only that
+    row is affected. A mean-filled measure is the exception: unparsable text there is
+    filled like a missing value.
+    """
+    if parse_errors:
+        checked = [m for m in measures if m not in mean_filled]
+        truly_missing = F.lit(False)
+        for m in measures:
+            junk = F.array_contains(F.col("parse_errors"), m)
+            truly_missing = truly_missing | (F.col(m).isNull() & ~junk)
+        unparsable = F.lit(False)
+        for m in checked:
+            unparsable = unparsable | F.array_contains(F.col("parse_errors"), m)
+        expr = F.when(truly_missing, F.lit(MISSING_RULE)).when(unparsable, F.lit(UNPARSABLE_RULE))
+    else:
+        expr = F.when(any_null(measures), F.lit(MISSING_RULE))
     for name, broken in row_rules():
         expr = expr.when(broken, F.lit(name))
     return expr
 
 
-def quality_label(measures: Sequence[str] = MEASURES) -> Column:
+def quality_label(
+    measures: Sequence[str] = MEASURES,
+    parse_errors: bool = False,
+    mean_filled: Sequence[str] = ("avg_test_time_sec",),
+) -> Column:
     """OK, MISSING_DATA or BAD_DATA; the first matching rule wins."""
-    rule = first_broken_rule(measures)
+    rule = first_broken_rule(measures, parse_errors, mean_filled)
     return (
         F.when(rule.isNull(), F.lit(OK))
         .when(rule == MISSING_RULE, F.lit(MISSING_DATA))
@@ -94,7 +122,8 @@ def quality_label(measures: Sequence[str] = MEASURES) -> Column:
 def classify(df: DataFrame, mean_filled: Sequence[str] = ("avg_test_time_sec",)) -> DataFrame:
     """Mean fill, then ``missing_flag`` and ``quality_flag`` for every row."""
     filled = mean_impute(df, mean_filled)
-    return add_missing_flag(filled).withColumn("quality_flag", quality_label())
+    label = quality_label(parse_errors="parse_errors" in df.columns, mean_filled=mean_filled)
+    return add_missing_flag(filled).withColumn("quality_flag", label)
 
 
 def trusted_condition(measures: Sequence[str] = MEASURES) -> Column:
