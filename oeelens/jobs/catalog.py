@@ -78,6 +78,7 @@ BATCH_JOBS = {
     "coerce_numeric": landing.coerce_numeric,
     "coerce_date": landing.coerce_date,
     "site_daily_oee": dimensions.site_daily_oee,
+    "tester_downtime_pareto": dimensions.tester_downtime_pareto,
     "weighted_tester_kpis": trends.weighted_tester_kpis,
     "device_changeover_loss": trends.device_changeover_loss,
     "late_row_kpi_drift": trends.late_row_kpi_drift,

@@ -28,3 +28,9 @@ def platform_site_oee(spark: SparkSession, tables_dir: str) -> DataFrame:
 def site_daily_oee(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily OEE, units, downtime and active testers per site of the tester registry."""
     return dimensions.site_daily_kpis(eligible(spark, tables_dir), tables.testers(spark, tables_dir))
+
+
+def tester_downtime_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and week, testers ranked by downtime minutes with their cumulative share."""
+    trusted = quality.trusted_rows(quality.classify(tables.fact(spark, tables_dir)))
+    return dimensions.downtime_pareto(trusted, tables.testers(spark, tables_dir))

@@ -7,10 +7,10 @@ all fact rows costs one partial row per task instead of a skewed join partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oeelens.functions.columns import OK, exact_sum, mean_from_exact_sum
+from oeelens.functions.columns import FIXED_POINT_SCALE, OK, exact_sum, mean_from_exact_sum, week_start
 from oeelens.operators.joins import dimension_join
 
 
@@ -84,3 +84,41 @@ def site_daily_kpis(eligible: DataFrame, registry: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("testers"),
         F.sum("_rows").cast("long").alias("samples"),
     )
+
+
+def downtime_pareto(trusted: DataFrame, registry: DataFrame, vital_share: float = 0.8) -> DataFrame:
+    """Per (site, week): testers ranked by unplanned downtime, with running totals.
+
+    Trusted rows are first reduced to one row per (week, tester) holding an exact
+    fixed-point downtime sum, so the registry join pairs key-sized tables and the window
+    over a site's week holds at most one row per tester, however many fact rows a tester
+    or site has. Testers absent from the registry form the null site.
+
+    ``downtime_rank`` is a competition rank (ties share it). The running total adds
+    testers in rank order, ties by tester id, so ``cumulative_share`` reaches 1 at the
+    last tester. ``vital_few`` marks testers that start before ``vital_share`` of the
+    site's weekly downtime is covered: the few testers that lose most of the time.
+    A site-week without downtime has a null share and no vital few.
+    """
+    per_tester_week = trusted.groupBy(week_start("date").alias("week_start"), "tester_id").agg(
+        exact_sum("unplanned_downtime_min").alias("_down"),
+        F.count(F.lit(1)).cast("long").alias("rows"),
+    )
+    placed = dimension_join(per_tester_week, registry.select("tester_id", "site"), ["tester_id"])
+    site_week = Window.partitionBy("site", "week_start")
+    worst_first = site_week.orderBy(F.desc("_down"), F.asc_nulls_last("tester_id"))
+    running = worst_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = F.sum("_down").over(running)
+    total = F.sum("_down").over(site_week)
+    share = F.lit(vital_share).cast("decimal(9,6)")
+    return placed.select(
+        "site",
+        "week_start",
+        "tester_id",
+        "rows",
+        (F.col("_down").cast("double") / F.lit(FIXED_POINT_SCALE)).alias("downtime_min"),
+        F.rank().over(site_week.orderBy(F.desc("_down"))).cast("long").alias("downtime_rank"),
+        (cum.cast("double") / F.lit(FIXED_POINT_SCALE)).alias("cumulative_downtime_min"),
+        F.when(total > 0, cum.cast("double") / total.cast("double")).alias("cumulative_share"),
+        ((total > 0) & ((cum - F.col("_down")) < total * share)).alias("vital_few"),
+    )
