@@ -17,6 +17,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    # Stream state (the daily heartbeat keeps one row per date and tester, with no
+    # watermark) lives off-heap in RocksDB and is checkpointed as changelogs, so it can
+    # outgrow executor memory and a restart replays only the latest changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

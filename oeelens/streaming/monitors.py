@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -218,24 +219,35 @@ def run_quality_monitor(fact_stream: DataFrame, out_dir: str, checkpoint_dir: st
 
 
 def _ingest_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """Type the first deliveries of a batch and append them, the ledger and the quarantine."""
+    """Record a batch's first deliveries in the ledger, then append their typed lines.
+
+    The ledger slice is written first and read back to pick the lines, so the batch's
+    grouping runs once; the batch (bounded by the source's files per trigger) is kept in
+    memory or on local disk while its two reads run. A replayed batch id rewrites the
+    same ledger slice and the same typed and quarantine folders.
+    """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ledger = read_if_exists(spark, f"{out_dir}/ledger")
-        deliveries = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-        if ledger is not None:
-            earlier = ledger.where(F.col("batch_id") < batch_id).select("file_name")
-            deliveries = deliveries.join(earlier, on="file_name", how="left_anti")
-        lines = batch.join(deliveries, on=list(DELIVERY), how="left_semi")
-        typed = typed_rows(lines).select(*TYPED_COLUMNS)
-        typed_path = f"{out_dir}/typed/batch_id={batch_id}"
-        typed.write.mode("overwrite").parquet(typed_path)
+        ledger_path = f"{out_dir}/ledger"
+        earlier_ledger = read_if_exists(spark, ledger_path)
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            deliveries = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+            if earlier_ledger is not None:
+                earlier = earlier_ledger.where(F.col("batch_id") < batch_id).select("file_name")
+                deliveries = deliveries.join(earlier, on="file_name", how="left_anti")
+            slice_path = f"{ledger_path}/batch_id={batch_id}"
+            deliveries.write.mode("overwrite").parquet(slice_path)
+            lines = batch.join(spark.read.parquet(slice_path), on=list(DELIVERY), how="left_semi")
+            typed_path = f"{out_dir}/typed/batch_id={batch_id}"
+            typed_rows(lines).select(*TYPED_COLUMNS).write.mode("overwrite").parquet(typed_path)
+        finally:
+            batch.unpersist()
         written = spark.read.parquet(typed_path)
         written.where(needs_quarantine(written)).write.mode("overwrite").parquet(
             f"{out_dir}/quarantine/batch_id={batch_id}"
         )
-        deliveries.write.mode("overwrite").parquet(f"{out_dir}/ledger/batch_id={batch_id}")
 
     return ingest
 
