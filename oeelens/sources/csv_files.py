@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from oeelens.functions.columns import (
     COUNT_MEASURES,
@@ -25,6 +26,9 @@ from oeelens.functions.columns import (
 )
 from oeelens.plans.release import READ_ERRORS
 
+# The column read after the header's columns, to catch lines with extra fields.
+SPARE_FIELD = "_field_beyond_header"
+
 # Declared kinds of the columns the floor tables carry; other columns stay text.
 DATE_COLUMNS = ("date", "commissioned_on")
 INTEGER_COLUMNS = COUNT_MEASURES
@@ -32,18 +36,34 @@ DECIMAL_COLUMNS = tuple(m for m in MEASURES if m not in COUNT_MEASURES) + ("test
 
 
 def read_headed_csv(spark: SparkSession, path: str) -> DataFrame | None:
-    """All columns as text by header name, or None when the path cannot be read."""
+    """All columns as text by header name, or None when the path cannot be read.
+
+    A short line is padded with nulls. A line with more fields than the header makes
+    every action over the table fail, so the dataset's verdict is ``Load failed``: the
+    columns are read by position with one spare column after the header's, and a row
+    filter (never pruned away) raises when that spare column holds a field. An extra
+    field that is empty reads as null and is not noticed.
+    """
     try:
+        names = (
+            spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+        )
+        schema = T.StructType(
+            [T.StructField(n, T.StringType()) for n in names]
+            + [T.StructField(SPARE_FIELD, T.StringType())]
+        )
         df = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
+            spark.read.schema(schema)
+            .option("header", True)
+            .option("enforceSchema", True)
             .option("mode", "PERMISSIVE")
             .csv(path)
         )
-        df.schema
-        return df
     except READ_ERRORS:
         return None
+    too_long = F.col(SPARE_FIELD).isNotNull()
+    no_extra_fields = F.when(too_long, F.raise_error(F.lit(f"a line of {path} has more fields than its header")))
+    return df.where(no_extra_fields.otherwise(F.lit(True))).drop(SPARE_FIELD)
 
 
 def _parse(name: str) -> Column:
