@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oeelens.session import materialize
+
 # HyperLogLog++ relative standard deviation: 2 % keeps a 10 % error bound at 5 sigma.
 DISTINCT_RSD = 0.02
 # Quantile accuracy: rank error at most 1 / accuracy of the group's rows.
@@ -36,10 +38,11 @@ def approx_quantiles(df: DataFrame, key: str, value: str) -> DataFrame:
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their share.
 
-    Counting per key combines map-side, so the shuffle carries one row per key and task;
-    the total is a scalar subquery over the same counts. The share is exact.
+    Counting per key combines map-side, so the shuffle carries one row per key and task.
+    The per-key counts (one row per key) are checkpointed, so the total and the shares
+    both read them back instead of scanning the rows twice. The share is exact.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
     total = counts.select(F.sum("_n")).scalar()
     return counts.select(key, (F.col("_n") / total).alias("share")).where(
         F.col("share") >= min_share
