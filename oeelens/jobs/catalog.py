@@ -82,4 +82,5 @@ BATCH_JOBS = {
     "weighted_tester_kpis": trends.weighted_tester_kpis,
     "device_changeover_loss": trends.device_changeover_loss,
     "late_row_kpi_drift": trends.late_row_kpi_drift,
+    "oee_loss_waterfall": trends.oee_loss_waterfall,
 }

@@ -153,3 +153,18 @@ def late_row_kpi_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.late_row_drift(eligible(spark, tables_dir)).select(
         "month", "tester_id", "rows", "late_rows", "avg_oee_all", "avg_oee_on_time", "drift"
     )
+
+
+def oee_loss_waterfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and tester: where planned minutes go - downtime, speed, quality, output."""
+    return trends.loss_waterfall(eligible(spark, tables_dir)).select(
+        "month",
+        "tester_id",
+        "rows",
+        "planned_min",
+        "downtime_loss_min",
+        "speed_loss_min",
+        "quality_loss_min",
+        "productive_min",
+        "weighted_oee",
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oeelens.functions.columns import (
@@ -313,3 +313,47 @@ def late_row_drift(eligible: DataFrame, grace_days: int = 2) -> DataFrame:
         ).alias("avg_oee_on_time"),
     )
     return per_key.withColumn("drift", F.col("avg_oee_all") - F.col("avg_oee_on_time"))
+
+
+def _exact_total(x: str | Column) -> Column:
+    # Sum of fixed-point integers turned back into a double: independent of row order.
+    return mean_from_exact_sum(exact_sum(x), F.lit(1))
+
+
+def loss_waterfall(eligible: DataFrame, key: str = "tester_id") -> DataFrame:
+    """Per (month, key): planned minutes split into downtime, speed and quality losses.
+
+    Each row's planned minutes divide exactly into
+
+    * downtime loss   = planned x (1 - availability), the unplanned downtime;
+    * speed loss      = planned x availability x (1 - performance), running slower than
+      target (negative when faster, since performance is capped above 1);
+    * quality loss    = planned x availability x performance x (1 - yield);
+    * productive time = planned x OEE,
+
+    which sum back to the planned minutes. Summing minutes (not averaging ratios) weighs
+    each row by its planned time, so ``weighted_oee`` is productive over planned minutes.
+    """
+    planned = F.col("planned_prod_min").cast("double")
+    running = planned * F.col("availability")
+    at_speed = running * F.col("performance")
+    minutes = {
+        "_planned": planned,
+        "_downtime": planned - running,
+        "_speed": running - at_speed,
+        "_quality": at_speed - at_speed * F.col("yield"),
+        "_productive": planned * F.col("oee"),
+    }
+    month = F.trunc(F.col("date"), "month").alias("month")
+    per_key = eligible.withColumns(minutes).groupBy(month, key).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        _exact_total("_planned").alias("planned_min"),
+        _exact_total("_downtime").alias("downtime_loss_min"),
+        _exact_total("_speed").alias("speed_loss_min"),
+        _exact_total("_quality").alias("quality_loss_min"),
+        _exact_total("_productive").alias("productive_min"),
+    )
+    return per_key.withColumn(
+        "weighted_oee",
+        F.when(F.col("planned_min") > 0, F.col("productive_min") / F.col("planned_min")),
+    )
