@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oeelens.llm import line_dedup, simhash
+from oeelens.llm import line_dedup, packed_ids, packing, simhash, token_counts
+from oeelens.session import new_work_dir
+
+END_ID = 2
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,3 +31,27 @@ def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> Data
     """Per document its line counts and a hash of the text left after dropping shared lines."""
     lines = line_dedup.drop_common_lines(_table(spark, tables_dir, "documents"), min_documents=10)
     return lines.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a 2,048-token context."""
+    counts = token_counts.count_tokens(
+        _table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json", tokenizer_dir)
+    )
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def token_store(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents to a bit-packed token store and check-sum each as it is read back."""
+    path = new_work_dir(spark, "token-store")
+    tokenizer = _tokenizer("byte_bpe_50k.json", tokenizer_dir)
+    packed_ids.write_ids(_table(spark, tables_dir, "documents"), path, tokenizer, END_ID)
+    return packed_ids.read_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens, with a check-sum of each piece."""
+    packed = packing.pack_documents(
+        _table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json", tokenizer_dir), END_ID, capacity=1024
+    )
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

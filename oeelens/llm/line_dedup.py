@@ -7,29 +7,34 @@ put together again from the lines that stay.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from xxhash import xxh3_128_digest
 
 from oeelens.llm.tables import text_or_empty
 
 TRIMMED = " \t\n\v\f\r"
 
 
-def _hash128(*values: Column) -> Column:
-    """Two 64-bit hashes with different seeds, as one key."""
-    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+def line_key(line: str, min_length: int) -> bytes | None:
+    """The 128-bit hash of a normalised line; None for a line too short to be dropped."""
+    plain = line.strip(TRIMMED)
+    return xxh3_128_digest(plain.encode().lower()) if len(plain) >= min_length else None
 
 
 def _line_keys(text: Column, min_length: int) -> Column:
-    """Per line the hash of its normalised text; null for lines too short to be dropped."""
+    @pandas_udf("array<binary>")
+    def of(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: [line_key(line, min_length) for line in t.split("\n")])
 
-    def key(line: Column) -> Column:
-        plain = F.translate(F.btrim(line, F.lit(TRIMMED)), ascii_uppercase, ascii_lowercase)
-        return F.when(F.length(plain) >= min_length, _hash128(plain))
+    return of(text)
 
-    return F.transform(F.split(text, "\n"), key)
+
+def _identity(*values: Column) -> Column:
+    """Two 64-bit hashes with different seeds, as one key."""
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
 
 
 def drop_common_lines(
@@ -47,7 +52,7 @@ def drop_common_lines(
     a text that loses all lines becomes empty. The order of lines is kept.
     """
     text = text_or_empty(text_column)
-    identity = _hash128(F.col(id_column), text)
+    identity = _identity(F.col(id_column), text)
     lines = docs.select(identity.alias("document"), _line_keys(text, min_length).alias("keys"))
     common = (
         lines.select(F.explode(F.array_distinct("keys")).alias("key"))
