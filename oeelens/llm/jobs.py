@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oeelens.llm import line_dedup, packed_ids, packing, simhash, token_counts
+from oeelens.llm import curriculum, line_dedup, packed_ids, packing, pivot_index, segment_search, simhash, token_counts
 from oeelens.session import new_work_dir
 
 END_ID = 2
+# Sources in order weigh 5, 2, 1, 5, 2, 1 and so on, from the first step of training to the last.
+MIX_PHASES = ((1.0, (5, 2, 1)),)
 
 
 def _tokenizer(name: str, folder: str | None) -> str:
@@ -55,3 +57,21 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
         _table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json", tokenizer_dir), END_ID, capacity=1024
     )
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs sources 5, 2, 1 in turn."""
+    return curriculum.mixing_plan(_table(spark, tables_dir, "documents"), MIX_PHASES, share=1.5, repeats=2)
+
+
+def highest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products of every 50th vector, on components in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: 256 * x.cast("double"))
+    embeddings = _table(spark, tables_dir, "embeddings")
+    return segment_search.top_inner_products(embeddings, steps, F.col("vec_id") % 50 == 0, k=5)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five near neighbours by cosine of every 50th vector, from the pivot index."""
+    embeddings = _table(spark, tables_dir, "embeddings")
+    return pivot_index.nearest_by_pivots(embeddings, F.col("embedding"), F.col("vec_id") % 50 == 0, k=5)
