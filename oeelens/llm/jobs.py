@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oeelens.llm import curriculum, line_dedup, packed_ids, packing, pivot_index, segment_search, simhash, token_counts
+from oeelens.llm import (
+    curriculum,
+    language_id,
+    line_dedup,
+    packed_ids,
+    packing,
+    pivot_index,
+    segment_search,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from oeelens.session import new_work_dir
 
 END_ID = 2
@@ -75,3 +86,31 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five near neighbours by cosine of every 50th vector, from the pivot index."""
     embeddings = _table(spark, tables_dir, "embeddings")
     return pivot_index.nearest_by_pivots(embeddings, F.col("embedding"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def _fold(count: int) -> Column:
+    """The part of the documents, out of ``count``, that an id falls into."""
+    return F.crc32(F.col("doc_id").cast("string")) % count
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from labels outside the held-out fifth."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    model = toxicity.learn_toxicity(docs, labels.where(_fold(5) != 0))
+    scored = docs.select(
+        "doc_id",
+        F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"),
+        toxicity.toxicity_score(F.col("text"), model).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, learnt from documents outside the held-out quarter."""
+    docs = _table(spark, tables_dir, "documents")
+    filters = language_id.learn_languages(docs.where(_fold(4) != 2))
+    return docs.select(
+        "doc_id",
+        F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"),
+        language_id.language_of(F.col("text"), filters).alias("found"),
+    ).select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))
