@@ -25,7 +25,7 @@ WINDOW, STRIDE = 64, 48
 HIDDEN = 8
 GRAM = 4
 # Training reads at most this many labelled documents of at most this many characters.
-MAX_DOCUMENTS = 2000
+MAX_DOCUMENTS = 4000
 MAX_CHARACTERS = 50_000
 STEPS, BATCH, RATE = 250, 128, 0.02
 # Few enough that a step of the network stays in a core's cache.
