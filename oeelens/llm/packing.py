@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,21 @@ from pyspark.sql import functions as F
 from oeelens.llm.encoding import encoder
 from oeelens.llm.tables import stored, text_or_empty
 
+# Pieces leave a worker whenever they hold this many bytes of ids.
+BATCH_BYTES = 1 << 22
+
+_PIECE = pa.schema(
+    [
+        ("doc_id", pa.string()),
+        ("piece", pa.int32()),
+        ("start", pa.int64()),
+        ("length", pa.int64()),
+        ("ids", pa.binary()),
+        ("part", pa.int32()),
+        ("nth", pa.int64()),
+    ]
+)
+
 
 class Slot(NamedTuple):
     """Places for the ``first``-th to ``last``-th item of a length, ``per_sequence`` side by side."""
@@ -107,23 +122,28 @@ def document_pieces(
 ) -> DataFrame:
     """Stored pieces of all documents, numbered by length within each ``part`` of the table."""
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, seen = encoder(tokenizer_path).encode, Counter()
         end, part = end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
+        rows, held = [], 0
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) + end
+                ids = encode(text.as_py()) + end
                 for number, (start, length) in enumerate(cut(ids, capacity)):
                     piece = ids[4 * start : 4 * (start + length)]
-                    rows.append((doc_id, number, start, length, piece, part, seen[length]))
+                    rows.append((doc_id.as_py(), number, start, length, piece, part, seen[length]))
                     seen[length] += 1
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "part", "nth"])
-
-    # Ids travel as text, which keeps nulls and 64-bit numbers apart from floats.
+                held += len(ids)
+                if held >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), _PIECE.types)), schema=_PIECE)
+                    rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), _PIECE.types)), schema=_PIECE)
+
+    # Ids travel as text, whatever their type is.
     source = docs.select(F.col(id_column).cast("string").alias("doc_id"), text_or_empty(text_column).alias("text"))
     schema = "doc_id string, piece int, start long, length long, ids binary, part int, nth long"
-    return stored(source.mapInPandas(pieces, schema), "packing").withColumn(
+    return stored(source.mapInArrow(pieces, schema), "packing").withColumn(
         "doc_id", F.col("doc_id").cast(docs.schema[id_column].dataType)
     )
 
