@@ -27,7 +27,8 @@ GRAM = 4
 # Training reads at most this many labelled documents of at most this many characters.
 MAX_DOCUMENTS = 4000
 MAX_CHARACTERS = 50_000
-STEPS, BATCH, RATE = 250, 128, 0.02
+FOLDS = 4
+STEPS, BATCH, RATE = 400, 128, 0.02
 # Few enough that a step of the network stays in a core's cache.
 WINDOWS_AT_ONCE = 512
 MAX_KNOWN = 500_000
@@ -46,17 +47,25 @@ def grams_of(word: str) -> set[str]:
     return {marked[i : i + GRAM] for i in range(len(marked) - GRAM + 1)}
 
 
-def evidence(found: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
+class Counts:
+    """In how many clean (0) and toxic (1) documents each feature is found."""
+
+    def __init__(self) -> None:
+        self.documents, self.features = [0, 0], [Counter(), Counter()]
+
+    def add(self, features: set[str], label: int) -> None:
+        self.documents[label] += 1
+        self.features[label].update(features)
+
+
+def evidence(parts: list[Counts]) -> dict[str, float]:
     """Log odds of each feature between toxic and clean documents, less two standard errors."""
-    counts = [Counter(), Counter()]
-    for features, label in zip(found, toxic):
-        counts[int(label)].update(features)
-    clean, bad = (toxic == 0).sum() + 1, (toxic == 1).sum() + 1
+    clean, bad = (sum(part.documents[label] for part in parts) + 1 for label in (0, 1))
     out = {}
-    for feature, n in counts[1].items():
-        a, b = n + 0.5, counts[0][feature] + 0.5
+    for feature in set().union(*(part.features[1] for part in parts)):
+        b, a = (sum(part.features[label][feature] for part in parts) + 0.5 for label in (0, 1))
         sure = math.log(a / bad * clean / b) - 2 * math.sqrt(1 / a + 1 / b)
-        if n > 1 and sure > 0:
+        if a > 2 and sure > 0:
             out[feature] = sure
     return out
 
@@ -129,29 +138,28 @@ def stacked(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def train(texts: list[str | None], labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     """Fit the network to labelled texts.
 
-    The evidence that a document is read with in training comes from the other half of the
+    The evidence that a document is read with in training comes from the other folds of the
     documents, so its own words can't vouch for its label. Of a toxic document the window with
     the most evidence is taken as toxic; of a clean one, that window and a random one as clean.
     """
     rng = np.random.default_rng(seed)
-    split = [words_of(text) for text in texts]
-    word_sets = [set(words) for words in split]
-    gram_sets = [set().union(*map(grams_of, words)) for words in word_sets]
-    half = rng.permutation(len(texts)) % 2
+    folds = rng.permutation(len(texts)) % FOLDS
+    words, grams = [Counts() for _ in range(FOLDS)], [Counts() for _ in range(FOLDS)]
+    for text, label, part in zip(texts, labels, folds):
+        own = set(words_of(text))
+        words[part].add(own, label)
+        grams[part].add(set().union(*map(grams_of, own)), label)
     held, wanted = [], []
-    for part in (0, 1):
-        others = np.nonzero(half != part)[0]
-        from_others = ToxicityModel(
-            evidence([word_sets[i] for i in others], labels[others]),
-            evidence([gram_sets[i] for i in others], labels[others]),
-        )
-        for i in np.nonzero(half == part)[0]:
-            all_windows = windows(from_others.read(split[i]))
+    for part in range(FOLDS):
+        others = [i for i in range(FOLDS) if i != part]
+        from_others = ToxicityModel(evidence([words[i] for i in others]), evidence([grams[i] for i in others]))
+        for i in np.nonzero(folds == part)[0]:
+            all_windows = windows(from_others.read(words_of(texts[i])))
             strongest = max(all_windows, key=lambda rows: rows.max(initial=0))
-            held.append(strongest)
+            held.append(strongest.copy())  # a slice would keep its whole text's inputs
             wanted.append(labels[i])
             if not labels[i]:
-                held.append(all_windows[rng.integers(len(all_windows))])
+                held.append(all_windows[rng.integers(len(all_windows))].copy())
                 wanted.append(0)
     weights = recurrent.new_weights(_INPUTS, HIDDEN, seed)
     if held:
@@ -160,7 +168,7 @@ def train(texts: list[str | None], labels: np.ndarray, seed: int = 0) -> Toxicit
         for _ in range(STEPS):
             batch = rng.integers(0, len(y), BATCH)
             descent.step(recurrent.gradients(x[:, batch], there[:, batch], y[batch], weights)[1])
-    return ToxicityModel(evidence(word_sets, labels), evidence(gram_sets, labels), weights)
+    return ToxicityModel(evidence(words), evidence(grams), weights)
 
 
 def learn_toxicity(
