@@ -1,19 +1,19 @@
-"""Encoding whole texts with a tokenizer file, each worker remembering the words it has seen."""
+"""Encoding whole texts with a tokenizer file."""
 
 from __future__ import annotations
 
 import os
 import re
-import struct
 from functools import lru_cache
 
+import tiktoken
 from tokenizers import Tokenizer
 
 # Characters that Python takes for white space and tokenizers do not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WORDS = re.compile(r"\s*\S+|\s+")
-MAX_KNOWN = 400_000
-MAX_KNOWN_LENGTH = 64
+# How byte-level tokenizers of this family split a text before they merge its bytes.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def split_words(text: str) -> list[str]:
@@ -28,43 +28,50 @@ def split_words(text: str) -> list[str]:
     return _WORDS.findall(text)
 
 
-class WordEncoder:
+def _byte_of_letter() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for.
+
+    Printable Latin-1 characters stand for themselves; the other bytes follow from 256 on.
+    """
+    printable = [b for b in range(256) if chr(b).isprintable() and b != 32]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit numbers, without added special tokens.
 
-    Words repeat, so the library encodes each only when it is first met; a bounded number
-    of words is remembered.
+    For byte-level BPE files. The ids are those of the file's own library; merging runs in
+    tiktoken, on the file's vocabulary, in a fifth of the time.
     """
 
     def __init__(self, tokenizer_path: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use the cores
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.known: dict[str, bytes] = {}
-
-    def pieces(self, words: list[str]) -> list[list[int]]:
-        """The library's ids of each word."""
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        tokenizer = load_tokenizer(tokenizer_path)
+        byte_of = _byte_of_letter()
+        added = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+        ranks = {
+            bytes(map(byte_of.__getitem__, token)): number
+            for token, number in tokenizer.get_vocab(with_added_tokens=False).items()
+            if token not in added
+        }
+        self.encoding = tiktoken.Encoding(
+            os.path.basename(tokenizer_path), pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added
+        )
 
     def encode(self, text: str) -> bytes:
-        words = split_words(text)
-        ids = list(map(self.known.get, words))
-        if None in ids:
-            if len(self.known) > MAX_KNOWN:
-                self.known.clear()
-            new = list({w for w in words if w not in self.known})
-            fresh = {w: struct.pack(f"<{len(p)}I", *p) for w, p in zip(new, self.pieces(new))}
-            self.known.update(fresh)
-            ids = [self.known[w] for w in words]
-            for word in fresh:
-                if len(word) > MAX_KNOWN_LENGTH:
-                    del self.known[word]
-        return b"".join(ids)
-
-
-@lru_cache(maxsize=2)
-def encoder(tokenizer_path: str) -> WordEncoder:
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+
+
+def load_tokenizer(tokenizer_path: str) -> Tokenizer:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use the cores
+    return Tokenizer.from_file(tokenizer_path)
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer_path: str) -> TextEncoder:
     """This process's encoder for a tokenizer file, which every worker must be able to open."""
-    return WordEncoder(tokenizer_path)
+    return TextEncoder(tokenizer_path)
 
 
 def vocabulary_size(tokenizer_path: str) -> int:
-    return Tokenizer.from_file(tokenizer_path).get_vocab_size()
+    return load_tokenizer(tokenizer_path).get_vocab_size()

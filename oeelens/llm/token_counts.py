@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oeelens.llm.encoding import encoder, split_words
+from oeelens.llm.encoding import load_tokenizer, split_words
 from oeelens.llm.tables import text_or_empty
 
 # A block ends once it has this many documents or distinct words.
@@ -122,7 +122,7 @@ def count_tokens(
                 yield pa.RecordBatch.from_pylist([row], schema=_FREQUENCIES)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, known = encoder(tokenizer_path).pieces, {}
+        encode, known = load_tokenizer(tokenizer_path).encode_batch_fast, {}
         for batch in batches:
             for row in batch.to_pylist():
                 out = {"block": row["block"], "doc_ids": row["doc_ids"], "n_bytes": row["n_bytes"]}
@@ -130,7 +130,7 @@ def count_tokens(
                     if len(known) > MAX_COUNTED:
                         known.clear()
                     new = [w for w in words if w not in known]
-                    known.update(zip(new, map(len, pieces(new))))
+                    known.update(zip(new, map(len, encode(new, add_special_tokens=False))))
                     each = np.repeat([known[w] for w in words], _numbers(row["postings"]))
                     total = np.bincount(_numbers(row["documents"]), each * _numbers(row["times"]))
                     there = np.nonzero(total)[0]

@@ -31,7 +31,7 @@ FOLDS = 4
 STEPS, BATCH, RATE = 400, 128, 0.02
 # Few enough that a step of the network stays in a core's cache.
 WINDOWS_AT_ONCE = 512
-MAX_KNOWN = 500_000
+MAX_KNOWN = 150_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _INPUTS = 3
