@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from oeelens.llm.tables import stored
+from oeelens.llm.tables import read_few_texts_at_once, stored
 
 GRAM = 4
 SLOT_BITS = 19
@@ -148,6 +148,8 @@ def learn_languages(
 def language_of(text: Column, filters: LanguageFilters) -> Column:
     """A struct of ``language`` and ``score`` (0 to 1); ``und`` for null and texts without letters."""
 
+    read_few_texts_at_once()
+
     @pandas_udf("language string, score double")
     def of(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([filters.identify(t) for t in texts], columns=["language", "score"])

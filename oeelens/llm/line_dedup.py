@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from xxhash import xxh3_128_digest
 
-from oeelens.llm.tables import text_or_empty
+from oeelens.llm.tables import read_few_texts_at_once, text_or_empty
 
 TRIMMED = " \t\n\v\f\r"
 
@@ -25,6 +25,8 @@ def line_key(line: str, min_length: int) -> bytes | None:
 
 
 def _line_keys(text: Column, min_length: int) -> Column:
+    read_few_texts_at_once()
+
     @pandas_udf("array<binary>")
     def of(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [line_key(line, min_length) for line in t.split("\n")])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oeelens.llm.encoding import encoder, vocabulary_size
-from oeelens.llm.tables import text_or_empty
+from oeelens.llm.tables import read_few_texts_at_once, text_or_empty
 
 BLOCK_IDS = 1 << 18
 
@@ -63,6 +63,7 @@ def write_ids(
     Null and empty texts are ``end_id`` alone. Null ids come last, and rows that share an id
     are ordered by a hash of their text. Other columns aren't read.
     """
+    read_few_texts_at_once()
     width = max(vocabulary_size(tokenizer_path) - 1, end_id, 1).bit_length()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

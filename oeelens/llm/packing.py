@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oeelens.llm.encoding import encoder
-from oeelens.llm.tables import stored, text_or_empty
+from oeelens.llm.tables import read_few_texts_at_once, stored, text_or_empty
 
 # Pieces leave a worker whenever they hold this many bytes of ids.
 BATCH_BYTES = 1 << 22
@@ -122,6 +122,8 @@ def document_pieces(
 ) -> DataFrame:
     """Stored pieces of all documents, numbered by length within each ``part`` of the table."""
 
+    read_few_texts_at_once()
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, seen = encoder(tokenizer_path).encode, Counter()
         end, part = end_id.to_bytes(4, "little"), TaskContext.get().partitionId()

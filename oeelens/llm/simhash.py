@@ -18,7 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from xxhash import xxh64_intdigest
 
 from oeelens.llm.components import connected_components
-from oeelens.llm.tables import numbered, stored, text_or_empty
+from oeelens.llm.tables import numbered, read_few_texts_at_once, stored, text_or_empty
 
 BITS = 64
 HASH_SEED = 42
@@ -50,6 +50,8 @@ def text_fingerprint(text: str, shingle_words: int) -> int:
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:
+    read_few_texts_at_once()
+
     @pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([text_fingerprint(t, shingle_words) for t in texts], dtype="int64")

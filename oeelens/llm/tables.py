@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oeelens.plans.outputs import write_table
 from oeelens.session import new_work_dir
 
 SPACE = r"[\x20\x09-\x0D]"
+TEXTS_AT_ONCE = 500
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -37,3 +38,15 @@ def numbered(docs: DataFrame, purpose: str, **columns: Column) -> DataFrame:
 def text_or_empty(text: str) -> Column:
     """The text column, with null read as empty."""
     return F.coalesce(F.col(text).cast("string"), F.lit(""))
+
+
+def read_few_texts_at_once() -> None:
+    """Have the session hand Python workers at most ``TEXTS_AT_ONCE`` rows at a time.
+
+    Spark's own limit counts rows as if they were short; with whole documents it would fill
+    a worker's memory.
+    """
+    spark = SparkSession.active()
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_AT_ONCE:
+        spark.conf.set(setting, str(TEXTS_AT_ONCE))

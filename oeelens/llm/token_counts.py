@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oeelens.llm.encoding import load_tokenizer, split_words
-from oeelens.llm.tables import text_or_empty
+from oeelens.llm.tables import read_few_texts_at_once, text_or_empty
 
 # A block ends once it has this many documents or distinct words.
 BLOCK_DOCUMENTS = 20_000
@@ -106,6 +106,7 @@ def count_tokens(
     Null and empty texts have no tokens. Every row is counted on its own, also where ids
     are null or repeat; other columns aren't read.
     """
+    read_few_texts_at_once()
     buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from oeelens.llm import recurrent
+from oeelens.llm.tables import read_few_texts_at_once
 
 WINDOW, STRIDE = 64, 48
 HIDDEN = 8
@@ -206,6 +207,8 @@ def learn_toxicity(
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """The probability (0 to 1) that a text is toxic; null and empty texts get one too."""
 
+    read_few_texts_at_once()
+
     @pandas_udf("double")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(list(texts)), dtype="float64")
