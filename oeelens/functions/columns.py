@@ -72,8 +72,11 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # An ISO calendar date.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-# Fixed-point scale of the exact mean (see ``exact_mean``).
-FIXED_POINT_SCALE = float(2**40)
+# Fixed-point scale of the exact mean (see ``exact_mean``): a power of ten, so that short
+# decimals such as 0.7 or 0.00125 are whole numbers of steps and ties stay ties.
+FIXED_POINT_SCALE = 1e12
+# Scaled values up to here fit a bigint.
+_BIGINT_STEPS = 9e18
 
 
 def col(c: str | Column) -> Column:
@@ -133,8 +136,11 @@ def oee_band(pct: str | Column) -> Column:
 
 
 def fixed_point(x: str | Column) -> Column:
-    """A bounded ratio as an exact integer count of 2**-40 steps (DECIMAL, never overflows)."""
-    return F.floor(col(x) * F.lit(FIXED_POINT_SCALE) + F.lit(0.5)).cast("decimal(38,0)")
+    """A number as a whole count of 1e-12 steps (DECIMAL, for magnitudes up to 1e25)."""
+    steps = col(x) * F.lit(FIXED_POINT_SCALE)
+    return F.when(
+        F.abs(steps) < F.lit(_BIGINT_STEPS), F.floor(steps + F.lit(0.5)).cast("decimal(38,0)")
+    ).otherwise(steps.cast("decimal(38,0)"))
 
 
 def exact_sum(x: str | Column) -> Column:
@@ -150,7 +156,7 @@ def mean_from_exact_sum(total: str | Column, count: str | Column) -> Column:
 
 
 def exact_mean(x: str | Column) -> Column:
-    """Order-independent mean of a bounded ratio (|x| below about 8e6).
+    """Order-independent mean, exact for decimals of up to twelve places.
 
     A floating-point ``avg`` depends on the order rows meet in the shuffle, so ranks and
     threshold tests could flip between runs. Summing fixed-point integers is exact; the

@@ -62,12 +62,12 @@ def kpi_best_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bottom_testers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five testers with the worst mean OEE."""
-    return kpis.bottom_of_level(kpi_summaries(spark, tables_dir), kpis.TESTER, 5)
+    return kpis.bottom_of_level(kpis.level_summaries(eligible(spark, tables_dir), kpis.TESTER), kpis.TESTER, 5)
 
 
 def bottom_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five devices with the worst mean OEE."""
-    return kpis.bottom_of_level(kpi_summaries(spark, tables_dir), kpis.DEVICE, 5)
+    return kpis.bottom_of_level(kpis.level_summaries(eligible(spark, tables_dir), kpis.DEVICE), kpis.DEVICE, 5)
 
 
 def top_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,17 +77,17 @@ def top_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tester_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Testers per OEE band, most frequent first."""
-    return kpis.band_counts(kpi_summaries(spark, tables_dir), kpis.TESTER)
+    return kpis.band_counts(kpis.level_bands(eligible(spark, tables_dir), kpis.TESTER), kpis.TESTER)
 
 
 def device_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices per OEE band, most frequent first."""
-    return kpis.band_counts(kpi_summaries(spark, tables_dir), kpis.DEVICE)
+    return kpis.band_counts(kpis.level_bands(eligible(spark, tables_dir), kpis.DEVICE), kpis.DEVICE)
 
 
 def kpi_report_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report projection of the tester KPI table."""
-    return kpis.report_columns(kpi_summaries(spark, tables_dir), kpis.TESTER)
+    return kpis.report_columns(kpis.level_summaries(eligible(spark, tables_dir), kpis.TESTER), kpis.TESTER)
 
 
 def kpi_totals_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 , means AS (
-    SELECT tester_id, (sum(floor(availability * 1099511627776.0 + 0.5)::DECIMAL(38,0))::DOUBLE / count(availability)::DOUBLE) / 1099511627776.0 AS avg_availability, (sum(floor(performance * 1099511627776.0 + 0.5)::DECIMAL(38,0))::DOUBLE / count(performance)::DOUBLE) / 1099511627776.0 AS avg_performance,
-           (sum(floor("yield" * 1099511627776.0 + 0.5)::DECIMAL(38,0))::DOUBLE / count("yield")::DOUBLE) / 1099511627776.0 AS avg_yield
+    SELECT tester_id, (sum(floor(availability * 1000000000000.0 + 0.5)::DECIMAL(38,0))::DOUBLE / count(availability)::DOUBLE) / 1000000000000.0 AS avg_availability, (sum(floor(performance * 1000000000000.0 + 0.5)::DECIMAL(38,0))::DOUBLE / count(performance)::DOUBLE) / 1000000000000.0 AS avg_performance,
+           (sum(floor("yield" * 1000000000000.0 + 0.5)::DECIMAL(38,0))::DOUBLE / count("yield")::DOUBLE) / 1000000000000.0 AS avg_yield
     FROM eligible GROUP BY tester_id
 )
 SELECT *, CASE WHEN avg_availability <= avg_performance AND avg_availability <= avg_yield THEN 'availability'

@@ -1,11 +1,11 @@
 , monthly AS (
     SELECT date_trunc('month', date)::DATE AS month, 'tester' AS level, tester_id AS key,
-           (sum(floor(oee * 1099511627776.0 + 0.5)::DECIMAL(38,0))::DOUBLE / count(oee)::DOUBLE) / 1099511627776.0 AS avg_oee, (sum(floor("yield" * 1099511627776.0 + 0.5)::DECIMAL(38,0))::DOUBLE / count("yield")::DOUBLE) / 1099511627776.0 AS avg_yield,
+           (sum(floor(oee * 1000000000000.0 + 0.5)::DECIMAL(38,0))::DOUBLE / count(oee)::DOUBLE) / 1000000000000.0 AS avg_oee, (sum(floor("yield" * 1000000000000.0 + 0.5)::DECIMAL(38,0))::DOUBLE / count("yield")::DOUBLE) / 1000000000000.0 AS avg_yield,
            sum(units_tested)::BIGINT AS total_units_tested, count(oee)::BIGINT AS oee_samples
     FROM eligible GROUP BY date_trunc('month', date)::DATE, tester_id
     UNION ALL
     SELECT date_trunc('month', date)::DATE, 'device', device,
-           (sum(floor(oee * 1099511627776.0 + 0.5)::DECIMAL(38,0))::DOUBLE / count(oee)::DOUBLE) / 1099511627776.0, (sum(floor("yield" * 1099511627776.0 + 0.5)::DECIMAL(38,0))::DOUBLE / count("yield")::DOUBLE) / 1099511627776.0,
+           (sum(floor(oee * 1000000000000.0 + 0.5)::DECIMAL(38,0))::DOUBLE / count(oee)::DOUBLE) / 1000000000000.0, (sum(floor("yield" * 1000000000000.0 + 0.5)::DECIMAL(38,0))::DOUBLE / count("yield")::DOUBLE) / 1000000000000.0,
            sum(units_tested)::BIGINT, count(oee)::BIGINT
     FROM eligible GROUP BY date_trunc('month', date)::DATE, device
 ),

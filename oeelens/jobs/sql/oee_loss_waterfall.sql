@@ -13,11 +13,11 @@
 ),
 per_key AS (
     SELECT month, tester_id, count(*)::BIGINT AS rows,
-           sum(floor(planned * 1099511627776.0 + 0.5)::DECIMAL(38,0))::DOUBLE / 1099511627776.0 AS planned_min,
-           sum(floor(downtime * 1099511627776.0 + 0.5)::DECIMAL(38,0))::DOUBLE / 1099511627776.0 AS downtime_loss_min,
-           sum(floor(speed * 1099511627776.0 + 0.5)::DECIMAL(38,0))::DOUBLE / 1099511627776.0 AS speed_loss_min,
-           sum(floor(quality * 1099511627776.0 + 0.5)::DECIMAL(38,0))::DOUBLE / 1099511627776.0 AS quality_loss_min,
-           sum(floor(productive * 1099511627776.0 + 0.5)::DECIMAL(38,0))::DOUBLE / 1099511627776.0 AS productive_min
+           sum(floor(planned * 1000000000000.0 + 0.5)::DECIMAL(38,0))::DOUBLE / 1000000000000.0 AS planned_min,
+           sum(floor(downtime * 1000000000000.0 + 0.5)::DECIMAL(38,0))::DOUBLE / 1000000000000.0 AS downtime_loss_min,
+           sum(floor(speed * 1000000000000.0 + 0.5)::DECIMAL(38,0))::DOUBLE / 1000000000000.0 AS speed_loss_min,
+           sum(floor(quality * 1000000000000.0 + 0.5)::DECIMAL(38,0))::DOUBLE / 1000000000000.0 AS quality_loss_min,
+           sum(floor(productive * 1000000000000.0 + 0.5)::DECIMAL(38,0))::DOUBLE / 1000000000000.0 AS productive_min
     FROM minutes GROUP BY month, tester_id
 )
 SELECT *, CASE WHEN planned_min > 0 THEN productive_min / planned_min END AS weighted_oee FROM per_key

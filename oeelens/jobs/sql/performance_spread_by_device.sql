@@ -1,5 +1,5 @@
 , pair AS (
-    SELECT device, tester_id, (sum(floor(performance * 1099511627776.0 + 0.5)::DECIMAL(38,0))::DOUBLE / count(performance)::DOUBLE) / 1099511627776.0 AS perf
+    SELECT device, tester_id, (sum(floor(performance * 1000000000000.0 + 0.5)::DECIMAL(38,0))::DOUBLE / count(performance)::DOUBLE) / 1000000000000.0 AS perf
     FROM eligible GROUP BY device, tester_id
 ),
 ordered AS (

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oeelens.jobs.kpis import kpi_summaries
 from oeelens.jobs.rows import eligible, oee_metrics
 from oeelens.operators import kpis, quality, trends
-from oeelens.operators.ranking import ranked_by_value
+from oeelens.session import materialize
 from oeelens.sources import tables
 
 
@@ -86,11 +85,9 @@ def dominant_loss_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_aware_tester_rank(spark: SparkSession, tables_dir: str, min_samples: int = 30) -> DataFrame:
     """Tester OEE rank among testers with at least ``min_samples`` samples."""
-    testers = kpi_summaries(spark, tables_dir).where(
-        (F.col("level") == kpis.TESTER) & (F.col("oee_samples") >= min_samples)
-    )
-    ranked = ranked_by_value(testers.select("key", "avg_oee", "oee_samples"), "avg_oee", "oee_rank")
-    return ranked.select(F.col("key").alias("tester_id"), "avg_oee", "oee_samples", "oee_rank")
+    testers = kpis.group_kpis(eligible(spark, tables_dir), "tester_id").where(F.col("oee_samples") >= min_samples)
+    ranked = kpis.with_rank(materialize(testers.select("tester_id", "avg_oee", "oee_samples")))
+    return ranked.select("tester_id", "avg_oee", "oee_samples", "oee_rank")
 
 
 def rolling_oee_7day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,36 +1,17 @@
-"""Joining the fact to a dimension with a checked broadcast.
-
-A dimension is broadcast only when the optimizer's size estimate of its pruned rows is
-below ``max_broadcast_bytes``. Beyond that the join stays a shuffle join: a sort-merge
-join whose skewed partitions (a device holding a third of the fact) adaptive execution
-splits at run time, so a large dimension never has to fit in every executor's memory.
-"""
+"""Joining the fact to a dimension."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Dimension sides above this estimated size are joined by shuffle instead of broadcast.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (no job is run)."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    return int(str(stats.sizeInBytes()))
 
+def dimension_join(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``fact`` to ``dimension``, leaving the method to Spark.
 
-def dimension_join(
-    fact: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
-    """Join ``fact`` to ``dimension``, broadcasting the dimension only when it is small."""
-    small = estimated_bytes(dimension) <= max_broadcast_bytes
-    side = F.broadcast(dimension) if small else dimension
-    return fact.join(side, on=list(on), how=how)
+    Without a hint, adaptive execution broadcasts a dimension only when its size at run time
+    is below the session's threshold. Beyond that it stays a shuffle join, whose skewed
+    partitions (a device holding a third of the fact) are split.
+    """
+    return fact.join(dimension, on=list(on), how=how)

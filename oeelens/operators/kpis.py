@@ -73,6 +73,22 @@ def level_kpis(eligible: DataFrame, key: str) -> DataFrame:
     return with_rank(with_band(with_percentages(materialize(group_kpis(eligible, key)))))
 
 
+def with_level(kpis: DataFrame, level: str) -> DataFrame:
+    """A level's table in the layout of the stacked one: (level, key, other columns)."""
+    key = LEVEL_KEYS[level]
+    return kpis.select(F.lit(level).alias("level"), F.col(key).alias("key"), *[c for c in kpis.columns if c != key])
+
+
+def level_bands(eligible: DataFrame, level: str) -> DataFrame:
+    """One level's keys with their band; nothing is ranked."""
+    return with_level(with_band(with_percentages(group_kpis(eligible, LEVEL_KEYS[level]))), level)
+
+
+def level_summaries(eligible: DataFrame, level: str) -> DataFrame:
+    """The part of ``kpi_summaries`` that one level's reports need, computed alone."""
+    return with_level(level_kpis(eligible, LEVEL_KEYS[level]), level)
+
+
 def kpi_summaries(eligible: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Tester and device KPI tables stacked as (level, key, KPI columns).
 

@@ -218,7 +218,8 @@ def downtime_anomalies(
     The day's share is unplanned downtime over planned time summed over its trusted rows.
     Its score is a z-score against the daily shares of the previous ``history_days``
     calendar days (the day itself excluded); a day is anomalous when at least
-    ``min_history`` history days exist and the score exceeds ``z_limit``.
+    ``min_history`` history days exist and the score exceeds ``z_limit``, or the history is
+    flat and the day rises above it.
     """
     daily = metrics.groupBy("tester_id", "date").agg(
         (F.sum("unplanned_downtime_min") / F.sum("planned_prod_min")).alias("downtime_share"),
@@ -241,7 +242,13 @@ def downtime_anomalies(
     )
     return scored.withColumn("z_score", z).withColumn(
         "is_anomaly",
-        F.coalesce((F.col("history_days") >= min_history) & (F.col("z_score") > z_limit), F.lit(False)),
+        F.coalesce(
+            (F.col("history_days") >= min_history)
+            & F.when(F.col("history_std") > 0, F.col("z_score") > z_limit).otherwise(
+                F.col("downtime_share") > F.col("history_mean")
+            ),
+            F.lit(False),
+        ),
     )
 
 

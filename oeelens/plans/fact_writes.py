@@ -35,14 +35,20 @@ def write_kpi_history(
     """Write per-month tester and device KPI tables, partitioned by month.
 
     Only the months present in ``eligible`` (or listed in ``months``) are rewritten; the
-    other months of an existing history stay as they are.
+    other months of an existing history stay as they are. A listed month without rows is
+    replaced by a slice holding one row without level and key, which readers skip.
     """
     rows = eligible.withColumn("month", month_of())
     if months is not None:
         rows = rows.where(F.col("month").cast("string").isin(list(months)))
     monthly = kpis.kpi_summaries(rows, extra_keys=("month",))
+    if months:
+        listed = eligible.sparkSession.createDataFrame([(m,) for m in months], "month string")
+        listed = listed.select(F.col("month").cast("date").alias("month"))
+        emptied = listed.join(rows.select("month").distinct(), "month", "left_anti")
+        monthly = monthly.unionByName(emptied, allowMissingColumns=True)
     overwrite_partitions(monthly, path, ("month",))
-    written = eligible.sparkSession.read.parquet(path)
+    written = eligible.sparkSession.read.parquet(path).where("level is not null")
     return written.select(
         F.col("month").cast("date").alias("month"), "level", "key", *kpis.KPI_COLUMNS
     )

@@ -24,7 +24,7 @@ from oeelens.operators.landing import (
     redeliveries,
     typed_rows,
 )
-from oeelens.plans.outputs import read_if_exists, write_table
+from oeelens.plans.outputs import read_finished_slices, read_if_exists, write_table
 
 TYPED_COLUMNS = (
     "file_name",
@@ -71,7 +71,8 @@ def write_typed_chunk(typed: DataFrame, paths: LoadPaths, chunk: int) -> None:
 
 
 def loaded_deliveries(spark: SparkSession, paths: LoadPaths) -> DataFrame | None:
-    return read_if_exists(spark, paths.ledger)
+    """Deliveries of completed chunks; a chunk cut short while recording them is loaded again."""
+    return read_finished_slices(spark, paths.ledger)
 
 
 def incremental_load(

@@ -33,5 +33,20 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it
+            return None
+        raise
+
+
+def read_finished_slices(spark: SparkSession, path: str) -> DataFrame | None:
+    """The slices (``<path>/<column>=<value>``) whose write was completed, or None without any.
+
+    Spark leaves a ``_SUCCESS`` file as the last step of a write; a slice without it may hold
+    only some of its rows.
+    """
+    jvm, hadoop = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = pattern.getFileSystem(hadoop).globStatus(pattern) or []
+    slices = [status.getPath().getParent().toString() for status in found]
+    return spark.read.option("basePath", path).parquet(*slices) if slices else None

@@ -23,6 +23,7 @@ from oeelens.functions.columns import (
     integer_text,
     iso_date_text,
     null_token_to_null,
+    strip_outer_space,
 )
 from oeelens.plans.release import READ_ERRORS
 
@@ -70,10 +71,11 @@ def _parse(name: str) -> Column:
     text = F.col(f"`{name}`")
     if name in DATE_COLUMNS:
         return iso_date_text(text)
+    # Numbers may be padded with white space.
     if name in INTEGER_COLUMNS:
-        return integer_text(text)
+        return integer_text(strip_outer_space(text))
     if name in DECIMAL_COLUMNS:
-        return finite(decimal_text(text))
+        return finite(decimal_text(strip_outer_space(text)))
     return text
 
 

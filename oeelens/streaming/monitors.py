@@ -151,45 +151,23 @@ def start_quality_monitor(
     fact_stream: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    allowed_lateness: str = "3 days",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Labelled row counts per load day (UTC).
+    """Labelled row counts per load day.
 
-    The fact arrives in load order, so a watermark on ``loaded_at`` lets Spark drop the
-    state of finished load days; ``allowed_lateness`` is the margin for files that land
-    slightly out of order.
+    The state is one row per load day and is never dropped, so rows that arrive with an old
+    load time are counted however late they are.
     """
     label = stream_label()
-    # The load time is a wall-clock time without a zone. Its seconds since 1970 read as
-    # UTC give an instant whose UTC day is the load day in any session time zone, so the
-    # one-day windows (aligned to UTC) are exactly the load days.
-    loaded = F.col("loaded_at").cast("timestamp_ntz")
-    wall_seconds = (
-        F.unix_date(F.to_date(loaded)).cast("long") * 86400
-        + F.hour(loaded) * 3600
-        + F.minute(loaded) * 60
-        + F.second(loaded)
-    )
+    # The load time is a wall-clock time without a zone, so its day is the same in any session.
     counts = (
-        fact_stream.withColumn("_loaded", F.timestamp_seconds(wall_seconds))
-        .withWatermark("_loaded", allowed_lateness)
-        .groupBy(F.window("_loaded", "1 day").alias("day"))
+        fact_stream.groupBy(F.to_date(F.col("loaded_at").cast("timestamp_ntz")).alias("load_day"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(label == OK).alias("ok_rows"),
             F.count_if(label == MISSING_DATA).alias("missing_rows"),
             F.count_if(label == BAD_DATA).alias("bad_rows"),
         )
-        .select(
-            F.date_from_unix_date(F.floor(F.unix_seconds(F.col("day.start")) / 86400).cast("int")).alias(
-                "load_day"
-            ),
-            "rows",
-            "ok_rows",
-            "missing_rows",
-            "bad_rows",
-        )
     )
     return _start(
         counts,
@@ -235,8 +213,12 @@ def _ingest_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
         try:
             deliveries = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
             if earlier_ledger is not None:
-                earlier = earlier_ledger.where(F.col("batch_id") < batch_id).select("file_name")
-                deliveries = deliveries.join(earlier, on="file_name", how="left_anti")
+                # A file's first delivery may go on in this batch; any other delivery adds nothing.
+                earlier = earlier_ledger.where(F.col("batch_id") < batch_id)
+                earlier = earlier.groupBy("file_name").agg(F.min("arrived_at").alias("loaded"))
+                deliveries = deliveries.join(earlier, on="file_name", how="left").select(
+                    "file_name", F.coalesce("loaded", "arrived_at").alias("arrived_at")
+                )
             slice_path = f"{ledger_path}/batch_id={batch_id}"
             deliveries.write.mode("overwrite").parquet(slice_path)
             lines = batch.join(spark.read.parquet(slice_path), on=list(DELIVERY), how="left_semi")

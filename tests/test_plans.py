@@ -63,7 +63,7 @@ def test_small_dimension_is_broadcast_and_large_one_is_not(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = plan_of(dimension_join(fact, dim, ["device"], max_broadcast_bytes=0))
+        shuffled = plan_of(dimension_join(fact, dim, ["device"]))
         assert "BroadcastHashJoin" not in shuffled and "SortMergeJoin" in shuffled
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
