@@ -6,6 +6,7 @@ import os
 import re
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -46,6 +47,7 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_path: str) -> None:
+        self.path = tokenizer_path
         tokenizer = load_tokenizer(tokenizer_path)
         byte_of = _byte_of_letter()
         added = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
@@ -59,7 +61,11 @@ class TextEncoder:
         )
 
     def encode(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        try:
+            ids = self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a run of white space too long for tiktoken to split
+            ids = np.array(load_tokenizer(self.path).encode(text, add_special_tokens=False).ids)
+        return ids.astype("<u4").tobytes()
 
 
 def load_tokenizer(tokenizer_path: str) -> Tokenizer:

@@ -92,7 +92,7 @@ def top_inner_products(
     """
 
     def search(asked: pa.Table, vectors: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-        queries, all_vectors = matrix(asked["vector"]), matrix(vectors["vector"])
+        queries, all_vectors = np.floor(matrix(asked["vector"])), np.floor(matrix(vectors["vector"]))
         return highest_products(queries, own_places(asked, vectors), all_vectors, vectors["vec_id"], k)
 
     index = stored(
@@ -101,7 +101,7 @@ def top_inner_products(
             F.col(id_column).cast("long").alias("vec_id"),
             F.coalesce(is_query, F.lit(False)).alias("is_query"),
             F.size(vector).alias("size"),
-            F.transform(vector, lambda x: x.cast("double") - F.pmod(x.cast("double"), F.lit(1.0))).alias("vector"),
+            F.transform(vector, lambda x: x.cast("double")).alias("vector"),
         ),
         "segment-search",
     )

@@ -45,7 +45,7 @@ def test_encoding_is_the_librarys(tokenizer_dir, docs):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     mine = encoding.TextEncoder(path)
     every = "".join(chr(c) for c in range(0x3000) if not 0x300 <= c < 0x370)
-    long = ["ab" * 100_000, " " * 100_000 + "x", "!?" * 50_000, "\n" * 50_000]
+    long = ["ab" * 100_000, " " * 100_000 + "x", " " * 1_500_000 + "x", "!?" * 50_000, "\n" * 50_000]
     for text in [*(r.text or "" for r in docs.collect()), every, " ".join(every), *long]:
         ids = library_ids(path, text)
         assert mine.encode(text) == struct.pack(f"<{len(ids)}I", *ids), repr(text[:50])

@@ -72,6 +72,12 @@ def test_very_large_components(spark):
         assert got[i] == sorted(clipped.items(), key=lambda x: (-x[1], x[0]))
 
 
+def test_components_just_below_zero_round_down(spark):
+    table = spark.createDataFrame([(1, [-1e-20, 2.0]), (2, [-3.0, 1e-20])], "vec_id long, embedding array<double>")
+    got = collected(top_inner_products(table, F.col("embedding"), F.lit(True), 1))
+    assert got == {1: [(2, 3)], 2: [(1, 3)]}
+
+
 def test_statistics_bound_inner_products():
     vectors = np.random.default_rng(1).normal(size=(80, 23))
     for length in (23, 16, 4, 2, 1):
