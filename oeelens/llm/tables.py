@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oeelens.plans.outputs import write_table
 from oeelens.session import new_work_dir
 
 SPACE = r"[\x20\x09-\x0D]"
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE, BYTES_AT_ONCE = 500, 4 << 20
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -19,7 +18,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Later steps read the table instead of repeating the work behind it, and a lost
     executor costs no more than its own tasks.
     """
-    return write_table(df, new_work_dir(df.sparkSession, purpose))
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def numbered(docs: DataFrame, purpose: str, **columns: Column) -> DataFrame:
@@ -41,12 +42,12 @@ def text_or_empty(text: str) -> Column:
 
 
 def read_few_texts_at_once() -> None:
-    """Have the session hand Python workers at most ``TEXTS_AT_ONCE`` rows at a time.
+    """Have the session end a batch for Python workers at ``TEXTS_AT_ONCE`` rows or ``BYTES_AT_ONCE``.
 
-    Spark's own limit counts rows as if they were short; with whole documents it would fill
-    a worker's memory.
+    Spark's own limits suit short rows; with whole documents they would fill a worker's memory.
     """
     spark = SparkSession.active()
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(setting)) <= TEXTS_AT_ONCE:
         spark.conf.set(setting, str(TEXTS_AT_ONCE))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_AT_ONCE))
