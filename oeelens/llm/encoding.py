@@ -80,4 +80,5 @@ def encoder(tokenizer_path: str) -> TextEncoder:
 
 
 def vocabulary_size(tokenizer_path: str) -> int:
-    return load_tokenizer(tokenizer_path).get_vocab_size()
+    """One more than the largest id of a tokenizer file."""
+    return max(load_tokenizer(tokenizer_path).get_vocab().values(), default=-1) + 1

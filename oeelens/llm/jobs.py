@@ -67,7 +67,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     packed = packing.pack_documents(
         _table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json", tokenizer_dir), END_ID, capacity=1024
     )
-    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packed.drop("ids")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

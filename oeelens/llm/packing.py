@@ -12,13 +12,15 @@ from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oeelens.llm.encoding import encoder
+from oeelens.llm.encoding import encoder, vocabulary_size
 from oeelens.llm.tables import read_few_texts_at_once, stored, text_or_empty
 
 # Pieces leave a worker whenever they hold this many bytes of ids.
@@ -31,6 +33,7 @@ _PIECE = pa.schema(
         ("start", pa.int64()),
         ("length", pa.int64()),
         ("ids", pa.binary()),
+        ("ids_crc32", pa.int64()),
         ("part", pa.int32()),
         ("nth", pa.int64()),
     ]
@@ -123,6 +126,7 @@ def document_pieces(
     """Stored pieces of all documents, numbered by length within each ``part`` of the table."""
 
     read_few_texts_at_once()
+    width = 2 if max(vocabulary_size(tokenizer_path) - 1, end_id) < 1 << 16 else 4
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, seen = encoder(tokenizer_path).encode, Counter()
@@ -131,11 +135,13 @@ def document_pieces(
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encode(text.as_py()) + end
+                narrow = np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes()
                 for number, (start, length) in enumerate(cut(ids, capacity)):
-                    piece = ids[4 * start : 4 * (start + length)]
-                    rows.append((doc_id.as_py(), number, start, length, piece, part, seen[length]))
+                    piece = narrow[width * start : width * (start + length)]
+                    check = crc32(ids[4 * start : 4 * (start + length)])
+                    rows.append((doc_id.as_py(), number, start, length, piece, check, part, seen[length]))
                     seen[length] += 1
-                held += len(ids)
+                held += len(narrow)
                 if held >= BATCH_BYTES:
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), _PIECE.types)), schema=_PIECE)
                     rows, held = [], 0
@@ -144,7 +150,7 @@ def document_pieces(
 
     # Ids travel as text, whatever their type is.
     source = docs.select(F.col(id_column).cast("string").alias("doc_id"), text_or_empty(text_column).alias("text"))
-    schema = "doc_id string, piece int, start long, length long, ids binary, part int, nth long"
+    schema = "doc_id string, piece int, start long, length long, ids binary, ids_crc32 long, part int, nth long"
     return stored(source.mapInArrow(pieces, schema), "packing").withColumn(
         "doc_id", F.col("doc_id").cast(docs.schema[id_column].dataType)
     )
@@ -161,7 +167,8 @@ def pack_documents(
     """All documents as pieces placed in sequences of at most ``capacity`` tokens.
 
     Columns: ``doc_id``; ``piece`` (from 0), ``start`` (the document's ids before it) and
-    ``length``; ``ids`` (little-endian unsigned 32-bit numbers); ``sequence_id`` and
+    ``length``; ``ids`` (little-endian unsigned numbers of 16 bits, or of 32 where the vocabulary
+    needs them) and ``ids_crc32`` (of the ids as 32-bit numbers); ``sequence_id`` and
     ``offset`` (the place in the sequence, without gaps). A document is its text's ids and
     ``end_id``; null and empty texts are ``end_id`` alone. Only documents longer than
     ``capacity`` are cut. Repeated rows and ids are packed one by one, other columns aren't
@@ -190,6 +197,7 @@ def pack_documents(
             "start",
             "length",
             "ids",
+            "ids_crc32",
             (F.col("sequence") + F.floor(nth / F.col("per_sequence"))).cast("long").alias("sequence_id"),
             (F.col("position") + nth % F.col("per_sequence") * F.col("length")).cast("long").alias("offset"),
         )

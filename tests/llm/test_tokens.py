@@ -7,6 +7,7 @@ import random
 import struct
 from bisect import bisect_left, insort
 from collections import defaultdict
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -137,9 +138,11 @@ def test_packed_documents(tokenizer_dir, docs, spark):
     check_packing([(r.sequence_id, r.offset, r.length) for r in rows], 256)
     found = defaultdict(list)
     for r in sorted(rows, key=lambda r: r.piece):
-        assert r.start == len(found[r.doc_id]) and r.length == len(r.ids) // 4
+        ids = np.frombuffer(r.ids, "<u2")
+        assert r.start == len(found[r.doc_id]) and r.length == len(ids)
+        assert r.ids_crc32 == crc32(ids.astype("<u4").tobytes())
         assert r.piece == 0 or r.length == 256
-        found[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+        found[r.doc_id] += ids.tolist()
     assert found == {r.doc_id: [*library_ids(path, r.text), 2] for r in docs.collect()}
     odd = spark.createDataFrame([(None, "a"), (2**60 + 1, None), (2**60 + 1, "")], "doc_id long, text string")
     got = packing.pack_documents(odd, path, 2, 4).collect()
