@@ -1,16 +1,10 @@
-"""Versions of fact and dimension rows: repeats, restatements, late loads and current targets.
-
-Picking the latest version of a key is written as a ``max`` over a struct whose first
-fields are the ordering columns. Struct ``max`` is an ordinary aggregate, so it combines
-map-side: the shuffle carries one partial row per key and task instead of every version,
-and no sort of the versions is needed.
-"""
+"""Versions of fact and dimension rows: repeats, restatements, late loads and current targets."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oeelens.functions.columns import FACT_COLUMNS
@@ -27,7 +21,10 @@ RESTATEMENT_TIEBREAK = (
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the row greatest in ``order`` (struct order: nulls lowest)."""
+    """For each key, the row greatest in ``order`` (struct order: nulls lowest).
+
+    For keys with many versions: each task passes on one row per key.
+    """
     rest = [c for c in df.columns if c not in keys and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_best")
     picked = df.groupBy(*keys).agg(best)
@@ -41,9 +38,14 @@ def merge_restatements(fact: DataFrame, incoming: DataFrame | None = None) -> Da
 
     With ``incoming``, both are merged first, which makes this an idempotent upsert:
     merging the same rows again, or merging the output into itself, changes nothing.
+
+    Almost every key has a single row, so combining before the shuffle would save nothing:
+    rows are shuffled and sorted once, and the last of each key stays.
     """
     rows = fact if incoming is None else fact.unionByName(incoming)
-    return latest_by(rows, FACT_KEY, ("loaded_at", *RESTATEMENT_TIEBREAK))
+    versions = Window.partitionBy(*FACT_KEY).orderBy("loaded_at", *RESTATEMENT_TIEBREAK)
+    later = F.lead(F.lit(True)).over(versions)
+    return rows.withColumn("_later", later).where(F.col("_later").isNull()).drop("_later")
 
 
 def current_targets(devices: DataFrame) -> DataFrame:
@@ -66,7 +68,17 @@ def restatement_changes(fact: DataFrame) -> DataFrame:
     first: least loaded_at; last: greatest loaded_at. Ties on loaded_at go, in both
     cases, to the version greatest in (units_tested, units_out, planned_prod_min,
     unplanned_downtime_min, avg_test_time_sec), nulls lowest, as in the merge.
+
+    Restated keys are few, so they are found first, by load times alone; only their rows
+    are then compared.
     """
+    restated = (
+        fact.groupBy(*[F.col(c).alias(f"_{c}") for c in FACT_KEY])
+        .agg(F.min("loaded_at").alias("_earliest"), F.max("loaded_at").alias("_latest"))
+        .where(F.col("_earliest") < F.col("_latest"))
+    )
+    same_key = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FACT_KEY]
+    fact = fact.join(restated, same_key, "left_semi")
     values = F.struct(
         F.col("loaded_at"), F.col("units_out"), F.col("unplanned_downtime_min")
     )
@@ -82,7 +94,7 @@ def restatement_changes(fact: DataFrame) -> DataFrame:
         F.min_by(values, first_order).alias("_first"),
         F.max_by(values, last_order).alias("_last"),
     )
-    return grouped.where(F.col("versions") >= 2).select(
+    return grouped.select(
         *FACT_KEY,
         "versions",
         F.col("_first.loaded_at").alias("first_loaded_at"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oeelens.operators import history, kpis, quality
-from oeelens.plans.outputs import overwrite_partitions, write_table
+from oeelens.plans.outputs import overwrite_partitions, read_if_exists, write_table
 
 
 def write_quarantine(fact: DataFrame, path: str, mean_filled: Sequence[str] = ("avg_test_time_sec",)) -> DataFrame:
@@ -25,6 +25,26 @@ def write_merged_fact(fact: DataFrame, path: str, incoming: DataFrame | None = N
     return write_table(history.merge_restatements(fact, incoming), path)
 
 
+def upsert_fact(incoming: DataFrame, path: str) -> DataFrame:
+    """Merge ``incoming`` into the fact at ``path``, which is stored by date; return the table.
+
+    Only the dates that ``incoming`` holds are read and rewritten; the files of all others
+    stay. A first call creates the table. Large dates are spread over several files.
+    """
+    spark, columns = incoming.sparkSession, incoming.columns
+    stored = read_if_exists(spark, path)
+    rows = incoming
+    if stored is not None:
+        dates = [r["date"] for r in incoming.select("date").distinct().collect()]  # calendar days
+        touched = F.col("date").isin([d for d in dates if d is not None])
+        if None in dates:
+            touched = F.col("date").isNull() | touched
+        rows = stored.where(touched).select(*columns).unionByName(incoming)
+    merged = history.merge_restatements(rows).hint("rebalance", "date")
+    overwrite_partitions(merged, path, ("date",))
+    return spark.read.parquet(path).select(*columns)
+
+
 def month_of(date: str = "date"):
     return F.trunc(F.col(date), "month")
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from oeelens.jobs import landing as landing_jobs
 from oeelens.jobs import runs
-from oeelens.operators import metrics, quality
+from oeelens.operators import history, metrics, quality
 from oeelens.plans import fact_writes, landing_load
 from oeelens.sources import tables
 
@@ -66,6 +67,31 @@ def test_merge_rerun_leaves_table_unchanged(spark, sf001, out_dir):
     assert rows_of(remerged) == first
 
 
+def test_merge_sorts_once(spark, sf001):
+    plan = history.merge_restatements(tables.fact(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert sum("Sort [" in line for line in plan.splitlines()) == 1
+
+
+def test_upsert_rewrites_only_the_dates_it_holds(spark, sf001, out_dir):
+    fact = tables.fact(spark, sf001).where("date is null or date < '2026-01-08'")
+    fact = fact.unionByName(fact.limit(3).withColumn("date", F.lit(None).cast("date")))
+    first = rows_of(fact_writes.upsert_fact(fact, out_dir))
+    assert first == rows_of(history.merge_restatements(fact))
+
+    def files():
+        return {f: os.path.getmtime(f) for f in glob.glob(f"{out_dir}/date=*/*.parquet")}
+
+    before, day = files(), F.lit("2026-01-03").cast("date")
+    later = fact.where(F.col("date") == day).limit(1).withColumns(
+        {"units_out": F.lit(7).cast(fact.schema["units_out"].dataType), "loaded_at": F.col("loaded_at") + F.expr("interval 9 days")}
+    )
+    restated = fact_writes.upsert_fact(spark.createDataFrame(later.collect(), fact.schema), out_dir)
+    assert restated.where("units_out = 7").where(F.col("date") == day).count() >= 1
+    assert restated.count() == len(first)
+    after = files()
+    assert {f for f in before if after.get(f) != before[f]} == {f for f in before if "date=2026-01-03" in f}
+
+
 def test_history_rewrite_replaces_only_its_month(spark, sf001, out_dir):
     history = runs.kpi_history_write(spark, sf001, out_dir)
     before = rows_of(history.where(F.col("month") != F.lit("2026-03-01").cast("date")))
