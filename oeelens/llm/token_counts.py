@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from oeelens.llm.encoding import load_tokenizer, split_words
 from oeelens.llm.tables import read_few_texts_at_once, text_or_empty
 
-# A block ends once it has this many documents or distinct words.
+# A block ends once it has this many documents (their numbers fit 16 bits) or distinct words.
 BLOCK_DOCUMENTS = 20_000
 BLOCK_WORDS = 600_000
 BUCKETS_PER_PARTITION = 4
@@ -76,7 +76,7 @@ class _Block:
         names = np.array(list(self.numbers), object)
         bucket_of = np.fromiter((crc32(w.encode()) % buckets for w in names), np.uint32, len(names))
         words, times = np.concatenate(self.words), np.concatenate(self.times)
-        documents = np.repeat(np.arange(len(self.words), dtype=np.uint32), [len(w) for w in self.words])
+        documents = np.repeat(np.arange(len(self.words), dtype=np.uint16), [len(w) for w in self.words])
         order = np.lexsort((words, bucket_of[words]))
         words, times, documents = words[order], times[order], documents[order]
         edges = np.searchsorted(bucket_of[words], np.arange(buckets + 1))
@@ -97,6 +97,11 @@ def _numbers(value: bytes) -> np.ndarray:
     return np.frombuffer(value, np.uint32)
 
 
+def _places(value: bytes) -> np.ndarray:
+    """Numbers of documents in their block."""
+    return np.frombuffer(value, np.uint16)
+
+
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -133,10 +138,10 @@ def count_tokens(
                     new = [w for w in words if w not in known]
                     known.update(zip(new, map(len, encode(new, add_special_tokens=False))))
                     each = np.repeat([known[w] for w in words], _numbers(row["postings"]))
-                    total = np.bincount(_numbers(row["documents"]), each * _numbers(row["times"]))
+                    total = np.bincount(_places(row["documents"]), each * _numbers(row["times"]))
                     there = np.nonzero(total)[0]
-                    out["documents"] = there.astype(np.uint32).tobytes()
-                    out["tokens"] = total[there].astype(np.int64).tobytes()
+                    out["documents"] = there.astype(np.uint16).tobytes()
+                    out["tokens"] = total[there].astype(np.uint32).tobytes()
                 yield pa.RecordBatch.from_pylist([out], schema=_SUMS)
 
     def totals(block: pa.Table) -> pa.Table:
@@ -145,7 +150,7 @@ def count_tokens(
         tokens = np.zeros(len(named["doc_ids"]), np.int64)
         for row in rows:
             if row["documents"] is not None:
-                tokens[_numbers(row["documents"])] += np.frombuffer(row["tokens"], np.int64)
+                tokens[_places(row["documents"])] += _numbers(row["tokens"])
         return pa.table([named["doc_ids"], named["n_bytes"], tokens], schema=_COUNTS)
 
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"))
