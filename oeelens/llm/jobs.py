@@ -83,7 +83,7 @@ def highest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five near neighbours by cosine of every 50th vector, from the pivot index."""
+    """Five nearest neighbours by cosine of every 50th vector, from the pivot index."""
     embeddings = _table(spark, tables_dir, "embeddings")
     return pivot_index.nearest_by_pivots(embeddings, F.col("embedding"), F.col("vec_id") % 50 == 0, k=5)
 

@@ -1,9 +1,11 @@
-"""Approximate nearest neighbours by the order in which vectors see common pivots.
+"""Nearest neighbours by the order in which vectors see common pivots.
 
 Each vector is represented by its nearest pivots in order. Near vectors see the pivots in
 nearly the same order, so candidates are ranked by how far the pivots' places are apart in
 the two orders (Spearman's footrule), read from inverted files that list, for each pivot, the
-vectors near it. The best-ranked candidates are compared on their original vectors.
+vectors near it. The best-ranked candidates are compared on their original vectors first. Of
+the others, only those are left out that the pivots prove to be farther than the neighbours
+found: the angle between two vectors is at least the difference of their angles to a pivot.
 """
 
 from __future__ import annotations
@@ -22,8 +24,12 @@ from oeelens.llm.tables import stored
 
 PIVOTS = 256
 NEAREST = 128
-# The share of each block that is compared on original vectors, and the least number.
+# The share of each block that is compared on original vectors first, and the least number.
 RERANKED, RERANKED_LEAST = 0.1, 100
+# Vectors are ruled out by their angles to this many pivots, those nearest to the query.
+BOUNDING = 16
+# Rounding moves an angle between near vectors, and a cosine, by less than this.
+ANGLE_SLACK, COSINE_SLACK = 1e-6, 1e-12
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -54,6 +60,11 @@ def footrule_candidates(order: np.ndarray, files: list, count: int) -> np.ndarra
     return shared
 
 
+def angles(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The angle between each of ``vectors`` and each of ``others``, all of length 1."""
+    return np.arccos((vectors @ others.T).clip(-1, 1))
+
+
 def sample_pivots(index: DataFrame, size: int, count: int) -> np.ndarray:
     """Up to ``count`` different vectors of a size, chosen by hash: all that leaves the cluster."""
     different = index.where(F.col("size") == size).select("vector").distinct()
@@ -64,7 +75,7 @@ def sample_pivots(index: DataFrame, size: int, count: int) -> np.ndarray:
 def nearest_by_pivots(
     table: DataFrame, vector: Column, is_query: Column, k: int, id_column: str = "vec_id"
 ) -> DataFrame:
-    """For each row where ``is_query`` holds, ``k`` other rows with nearly the largest cosine.
+    """For each row where ``is_query`` holds, the ``k`` other rows with the largest cosine.
 
     Result: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score`` (the cosine of the original
     vectors in double precision); equal scores go by smaller id, null last. All rows are
@@ -99,14 +110,25 @@ def nearest_by_pivots(
         components, ids = matrix(vectors["vector"]), vectors["vec_id"]
         units, queries, own = unit(components), unit(matrix(asked["vector"])), own_places(asked, vectors)
         files = inverted_files(matrix(vectors["pivots"]), PIVOTS)
+        common = pivots[vectors["size"][0].as_py()]
+        of_vectors, of_queries = angles(common, units), angles(queries, common)
         by_id = np.lexsort((ids.fill_null(0).to_numpy(), ids.is_null().to_numpy()))
-        reranked = max(RERANKED_LEAST, k, int(RERANKED * len(units))) + 1
+        reranked = max(RERANKED_LEAST, k, int(RERANKED * len(units)))
         found = []
-        for query, place, near in zip(queries, own, matrix(asked["pivots"])):
+        for query, place, near, seen in zip(queries, own, matrix(asked["pivots"]), of_queries):
             shared = footrule_candidates(near, files, len(units))
-            places = by_id[np.argsort(-shared[by_id], kind="stable")[:reranked]]
+            places = by_id[np.argsort(-shared[by_id], kind="stable")]
             places = places[places != place]
+            places, others = places[:reranked], places[reranked:]
             scores = (units[places] * query).sum(axis=1)
+            if len(others):
+                least = np.partition(scores, -k)[-k]
+                bounding = near[:BOUNDING]
+                apart = np.abs(of_vectors[bounding] - seen[bounding, None]).max(axis=0)
+                others = others[apart[others] <= np.arccos(min(least, 1)) + ANGLE_SLACK]
+                others = others[units[others] @ query >= least - COSINE_SLACK]
+                places = np.concatenate([places, others])
+                scores = np.concatenate([scores, (units[others] * query).sum(axis=1)])
             chosen = best(scores, ids, places, k)
             found.append((places[chosen], scores[chosen]))
         return found

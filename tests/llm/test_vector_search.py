@@ -102,6 +102,20 @@ def test_pivot_search(spark, rows, small_blocks):
             assert cosine == pytest.approx(score(vectors[query], vectors[other]), abs=1e-12)
 
 
+def test_pivot_search_among_near_copies(spark):
+    """A third of the invented vectors hardly differ, so their pivot orders don't tell them apart."""
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(1200, 24))
+    vectors = np.vstack([vectors, vectors[0] + 0.01 * rng.normal(size=(600, 24))])
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = collected(nearest_by_pivots(table, F.col("embedding"), F.col("vec_id") % 10 == 0, 5))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = units @ units.T
+    np.fill_diagonal(cosines, -2)
+    nearest = np.argsort(-cosines, axis=1)[:, :5]
+    assert {q: [i for i, _ in found] for q, found in got.items()} == {q: nearest[q].tolist() for q in range(0, 1800, 10)}
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], SCHEMA)
     assert top_inner_products(table, F.col("embedding"), F.lit(True), 5).count() == 0
