@@ -8,8 +8,9 @@ reaches it, and the mixed corpus is sorted by that position.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,12 +72,82 @@ def _moment(phases: Sequence[Phase], demand: Column) -> Column:
     return found.otherwise(F.lit(1.0))
 
 
+def fill_gap(gap: float, counts: Mapping[int, int]) -> dict[int, int]:
+    """How many documents of each size to add so that their words come near to ``gap``.
+
+    The longest that fit go first. At every size, one more document that ends above the gap is
+    weighed against what the shorter ones leave open. No further document would come nearer.
+    """
+    taken: dict[int, int] = {}
+    above, least, left = taken, gap, gap
+    for size in sorted(counts, reverse=True):
+        number = min(counts[size], int(left // size))
+        over = (number + 1) * size - left
+        if number < counts[size] and over < least:
+            above, least = taken | {size: number + 1}, over
+        if number:
+            taken[size] = number
+            left -= number * size
+    return taken if left <= least else above
+
+
+def _filling_documents(placed: DataFrame) -> DataFrame:
+    """The documents that fill what the first ones of each source leave open.
+
+    Columns: ``filling`` (the row's number) and ``filled_upto`` (words of its source up to its
+    end). Only the number of documents per size is gathered for a source, and only for sizes
+    below twice the gap, which is shorter than the first document that didn't fit.
+    """
+    gaps = placed.groupBy(F.col("source").alias("of")).agg(
+        F.max("target").alias("full"),
+        (F.max("rest") - F.coalesce(F.max(F.when(F.col("first"), F.col("upto"))), F.lit(0))).alias("gap"),
+    )
+    near = stored(
+        placed.where(~F.col("first"))
+        .join(gaps, F.col("source").eqNullSafe(F.col("of")))
+        .where(F.col("size") < 2 * F.col("gap"))
+        .withColumn("range", F.shiftrightunsigned("tie", 64 - RANGE_BITS))
+        .select("row_no", "source", "size", "tie", "range", "full", "gap"),
+        "mix-gaps",
+    )
+    of_source = [F.max(name).alias(name) for name in ("full", "gap")]
+    counts = near.groupBy("source", "size", "range").agg(F.count("*").alias("items"), *of_source)
+    sizes = counts.groupBy("source", "size").agg(F.sum("items").alias("items"), *of_source)
+    schema = pa.schema([("of", pa.string()), ("length", pa.int64()), ("number", pa.int64()), ("begin", pa.float64())])
+
+    def chosen(table: pa.Table) -> pa.Table:
+        source, full, gap = (table[name][0].as_py() for name in ("source", "full", "gap"))
+        rows, begin = [], full - gap
+        for size, number in fill_gap(gap, dict(zip(table["size"].to_pylist(), table["items"].to_pylist()))).items():
+            rows.append({"of": source, "length": size, "number": number, "begin": begin})
+            begin += number * size
+        return pa.Table.from_pylist(rows, schema)
+
+    wanted = sizes.groupBy("source").applyInArrow(chosen, "of string, length long, number long, begin double")
+    same = F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("length"))
+    earlier = Window.partitionBy("source", "size").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    # Of a size, the first documents by hash are taken; ranges keep a common size in many tasks.
+    ranges = (
+        counts.withColumn("before", F.coalesce(F.sum("items").over(earlier), F.lit(0)))
+        .join(wanted, same)
+        .where(F.col("before") < F.col("number"))
+        .select("of", "length", F.col("range").alias("at"), "before", "number", "begin")
+    )
+    within = Window.partitionBy("source", "size", "range").orderBy("tie", "row_no")
+    return (
+        near.join(ranges, same & (F.col("range") == F.col("at")))
+        .withColumn("nth", F.col("before") + F.row_number().over(within))
+        .where(F.col("nth") <= F.col("number"))
+        .select(F.col("row_no").alias("filling"), (F.col("begin") + F.col("nth") * F.col("size")).alias("filled_upto"))
+    )
+
+
 def plan_mix(rows: DataFrame, phases: Sequence[Phase], share: float, repeats: int) -> DataFrame:
     """How often and when each of ``rows`` (``row_no``, ``source``, ``size``, ``tie``) is used.
 
     Documents of a source come in the order of the hash ``tie``. All are used as often as
-    fits in the target; the rest is filled by one more use of the first ones and of the
-    document whose size comes nearest to what is still missing.
+    fits in the target; the rest is filled by one more use of the first ones and then of those
+    later ones that still fit, until no other document brings the source nearer to its target.
     """
     ranges = F.shiftrightunsigned("tie", 64 - RANGE_BITS).alias("range")
     targets = source_targets(rows, phases, share, repeats)
@@ -100,21 +171,15 @@ def plan_mix(rows: DataFrame, phases: Sequence[Phase], share: float, repeats: in
         .drop("of"),
         "mix",
     )
-    gaps = placed.groupBy("source").agg(
-        (F.max("rest") - F.coalesce(F.max(F.when(F.col("first"), F.col("upto"))), F.lit(0))).alias("gap")
-    )
-    missing = F.abs(F.col("size") - F.col("gap"))
-    fill = (
-        placed.where(~F.col("first") & (F.col("whole") < repeats))
-        .join(gaps.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .where(missing < F.col("gap"))
-        .groupBy("source")
-        .agg(F.min(F.struct(missing.alias("missing"), "tie", "row_no")).alias("fill"))
-        .select(F.col("fill.row_no").alias("filling"))
+    filling = _filling_documents(placed.where((F.col("whole") < repeats) & (F.col("size") > 0)))
+    # Words used of the source up to the end of a document; the last uses fill the gap in their own order.
+    fills = F.col("filled_upto").isNotNull()
+    upto = lambda use: F.when(fills & (use == F.col("whole")), F.col("filled_upto")).otherwise(
+        use * F.col("source_size") + F.col("upto")
     )
-    demand = lambda use: F.least(F.col("target"), use * F.col("source_size") + F.col("upto") - F.col("size") / 2)
+    demand = lambda use: F.least(F.col("target"), upto(use) - F.col("size") / 2)
     return (
-        placed.join(fill, F.col("row_no") == F.col("filling"), "left")
+        placed.join(filling, F.col("row_no") == F.col("filling"), "left")
         .withColumn("uses", (F.col("whole") + (F.col("first") | F.col("filling").isNotNull()).cast("int")).cast("int"))
         .withColumn("taken", F.col("uses") * F.col("size"))
         .withColumn(
@@ -124,7 +189,7 @@ def plan_mix(rows: DataFrame, phases: Sequence[Phase], share: float, repeats: in
                 F.transform(F.sequence(F.lit(0), F.col("uses") - 1), lambda use: _moment(phases, demand(use))),
             ).otherwise(F.array().cast("array<double>")),
         )
-        .drop("filling", "wanted", "whole", "rest", "first", "upto", "tie")
+        .drop("filling", "filled_upto", "wanted", "whole", "rest", "first", "upto", "tie")
     )
 
 

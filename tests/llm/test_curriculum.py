@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from oeelens.llm.curriculum import mixed_documents, mixing_plan
+from oeelens.llm.curriculum import fill_gap, mixed_documents, mixing_plan
 
 FLAT = ((1.0, (5, 2, 1)),)
 
@@ -53,6 +53,26 @@ def test_targets_and_uses(spark):
     assert sorted((r.doc_id, r.taken) for r in again) == sorted((r.doc_id, r.taken) for r in rows)
 
 
+def test_small_sources_come_as_near_as_they_can(spark):
+    """Invented sources of ten texts, some long: no unused text would bring one nearer to its target."""
+    rng = random.Random(5)
+    rows = [(i, "w " * int(rng.lognormvariate(3, 1.5)), f"s{i % 40:02}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    of_source = defaultdict(list)
+    for r in mixing_plan(docs, FLAT, 1.5, 2).collect():
+        assert all(0 <= p <= 1 for p in r.positions)
+        of_source[r.source].append(r)
+    for used in of_source.values():
+        miss = used[0].target - sum(r.taken for r in used)
+        assert all(abs(miss - r.size) >= abs(miss) - 1e-6 for r in used if r.uses < used[0].target / used[0].source_size)
+
+
+def test_filling_a_gap():
+    assert fill_gap(100, {150: 1, 60: 1, 30: 2, 7: 5}) == {60: 1, 30: 1, 7: 1}
+    assert fill_gap(100, {101: 1, 60: 1}) == {101: 1}
+    assert fill_gap(10, {4: 9}) == {4: 2} and fill_gap(11, {4: 9}) == {4: 3} and fill_gap(10, {}) == {}
+
+
 def test_weights_that_change_over_time(spark):
     rows = [(i, "one two three four", "ab"[i % 2]) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
