@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oeelens.llm import curriculum, jobs, line_dedup, packing, simhash, toxicity
@@ -41,10 +41,17 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return curriculum.mixed_documents(docs, jobs.MIX_PHASES, share=1.5, repeats=2)
 
 
+def stored_place() -> Column:
+    """A row's place in the order in which Spark wrote its table: by task, file of the task and row."""
+    name = F.col("_metadata.file_name")
+    task, file = (F.regexp_extract(name, part, 1).cast("long") for part in (r"^part-(\d+)", r"-c(\d+)\."))
+    return F.shiftleft(task, 44) + F.shiftleft(file, 34) + F.col("_metadata.row_index")
+
+
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of all documents, placed in sequences of 1,024 tokens."""
+    """Token ids of all documents, in sequences of 1,024 tokens numbered in the stored training order."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(docs, tokenizer, jobs.END_ID, capacity=1024)
+    return packing.pack_documents(docs, tokenizer, jobs.END_ID, capacity=1024, place=stored_place())
 
 
 STAGES = [

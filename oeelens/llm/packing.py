@@ -17,7 +17,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oeelens.llm.encoding import encoder, vocabulary_size
@@ -36,6 +36,7 @@ _PIECE = pa.schema(
         ("ids_crc32", pa.int64()),
         ("part", pa.int32()),
         ("nth", pa.int64()),
+        ("place", pa.int64()),
     ]
 )
 
@@ -121,7 +122,7 @@ def cut(ids: bytes, capacity: int) -> list[tuple[int, int]]:
 
 
 def document_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, id_column: str, text_column: str
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, id_column: str, text_column: str, place: Column
 ) -> DataFrame:
     """Stored pieces of all documents, numbered by length within each ``part`` of the table."""
 
@@ -133,13 +134,13 @@ def document_pieces(
         end, part = end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
         rows, held = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text, at in zip(batch["doc_id"], batch["text"], batch["place"]):
                 ids = encode(text.as_py()) + end
                 narrow = np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes()
                 for number, (start, length) in enumerate(cut(ids, capacity)):
                     piece = narrow[width * start : width * (start + length)]
                     check = crc32(ids[4 * start : 4 * (start + length)])
-                    rows.append((doc_id.as_py(), number, start, length, piece, check, part, seen[length]))
+                    rows.append((doc_id.as_py(), number, start, length, piece, check, part, seen[length], at.as_py()))
                     seen[length] += 1
                 held += len(narrow)
                 if held >= BATCH_BYTES:
@@ -149,13 +150,30 @@ def document_pieces(
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), _PIECE.types)), schema=_PIECE)
 
     # Ids travel as text, whatever their type is.
-    source = docs.select(F.col(id_column).cast("string").alias("doc_id"), text_or_empty(text_column).alias("text"))
-    schema = "doc_id string, piece int, start long, length long, ids binary, ids_crc32 long, part int, nth long"
+    source = docs.select(
+        F.col(id_column).cast("string").alias("doc_id"), text_or_empty(text_column).alias("text"), place.alias("place")
+    )
+    schema = "doc_id string, piece int, start long, length long, ids binary, ids_crc32 long, part int, nth long, place long"
     return stored(source.mapInArrow(pieces, schema), "packing").withColumn(
         "doc_id", F.col("doc_id").cast(docs.schema[id_column].dataType)
     )
 
 
+def numbered_in_order(packed: DataFrame) -> DataFrame:
+    """``packed`` with its sequences numbered from 0 by the earliest ``place`` they hold."""
+    firsts = packed.groupBy(F.col("sequence_id").alias("old")).agg(F.min("place").alias("first"))
+    ordered = firsts.repartitionByRange("first", "old").sortWithinPartitions("first", "old")
+    # The upper bits of these ids are the partition, the lower 33 the row in it.
+    rows = stored(ordered.select("old", F.monotonically_increasing_id().alias("id")), "packing-order").select(
+        "old", F.shiftright("id", 33).alias("range"), F.col("id").bitwiseAND((1 << 33) - 1).alias("row")
+    )
+    earlier = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)  # a row for each partition
+    starts = rows.groupBy(F.col("range").alias("at")).agg(F.count("*").alias("items"))
+    starts = starts.select("at", F.coalesce(F.sum("items").over(earlier), F.lit(0)).alias("begin"))
+    numbers = rows.join(starts, F.col("range") == F.col("at")).select("old", (F.col("begin") + F.col("row")).alias("new"))
+    return packed.join(numbers, F.col("sequence_id") == F.col("old")).withColumn("sequence_id", F.col("new")).drop("old", "new")
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -163,6 +181,7 @@ def pack_documents(
     capacity: int,
     id_column: str = "doc_id",
     text_column: str = "text",
+    place: Column | None = None,
 ) -> DataFrame:
     """All documents as pieces placed in sequences of at most ``capacity`` tokens.
 
@@ -172,11 +191,13 @@ def pack_documents(
     ``offset`` (the place in the sequence, without gaps). A document is its text's ids and
     ``end_id``; null and empty texts are ``end_id`` alone. Only documents longer than
     ``capacity`` are cut. Repeated rows and ids are packed one by one, other columns aren't
-    read, and an empty table gives an empty result.
+    read, and an empty table gives an empty result. With ``place``, a whole number that orders
+    the documents, sequences are numbered by the earliest document they hold.
     """
-    pieces = document_pieces(docs, tokenizer_path, end_id, capacity, id_column, text_column)
-    counts = pieces.groupBy("length", "part").agg(F.count("*").alias("items"))
-    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    at = F.lit(0) if place is None else place
+    pieces = document_pieces(docs, tokenizer_path, end_id, capacity, id_column, text_column, at.cast("long"))
+    counts = pieces.groupBy("length", "part").agg(F.count("*").alias("items"), F.min("place").alias("from"))
+    earlier = Window.partitionBy("length").orderBy("from", "part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select(
         "length", "part", F.coalesce(F.sum("items").over(earlier), F.lit(0)).alias("before")
     )
@@ -187,7 +208,7 @@ def pack_documents(
         "slot_length long, first long, last long, sequence long, position long, per_sequence long",
     )
     number, nth = F.col("before") + F.col("nth"), F.col("before") + F.col("nth") - F.col("first")
-    return (
+    packed = (
         pieces.join(before, ["length", "part"])
         # The plan's size depends on the capacity alone.
         .join(F.broadcast(places), (F.col("length") == F.col("slot_length")) & number.between(F.col("first"), F.col("last")))
@@ -200,5 +221,7 @@ def pack_documents(
             "ids_crc32",
             (F.col("sequence") + F.floor(nth / F.col("per_sequence"))).cast("long").alias("sequence_id"),
             (F.col("position") + nth % F.col("per_sequence") * F.col("length")).cast("long").alias("offset"),
+            "place",
         )
     )
+    return (packed if place is None else numbered_in_order(packed)).drop("place")

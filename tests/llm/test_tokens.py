@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from oeelens.llm import encoding, packed_ids, packing, token_counts
 
 ODD = [
@@ -148,3 +149,16 @@ def test_packed_documents(tokenizer_dir, docs, spark):
     got = packing.pack_documents(odd, path, 2, 4).collect()
     assert sorted((r.doc_id or 0, r.length) for r in got) == [(0, 2), (2**60 + 1, 1), (2**60 + 1, 1)]
     assert packing.pack_documents(odd.limit(0), path, 2, 4).count() == 0
+
+
+def test_sequences_keep_the_stored_order(tokenizer_dir, spark, out_dir):
+    """Invented texts of many lengths, stored in the order of their ids."""
+    rows = [(i, "word " * (i * 389 % 900)) for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(3, "doc_id").sortWithinPartitions(
+        "doc_id"
+    ).write.parquet(out_dir)
+    first = {}
+    for r in corpus_pipeline.packed_into_sequences(spark, spark.read.parquet(out_dir), "").collect():
+        first[r.sequence_id] = min(r.doc_id, first.get(r.sequence_id, r.doc_id))
+    assert sorted(first) == list(range(len(first)))
+    assert [first[n] for n in sorted(first)] == sorted(first.values())
