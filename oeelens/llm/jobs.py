@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oeelens.llm import (
+    backoff_model,
+    collocations,
     curriculum,
     language_id,
     line_dedup,
@@ -114,3 +116,16 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"),
         language_id.language_of(F.col("text"), filters).alias("found"),
     ).select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most tightly bound phrases of each language, of up to five words and at least 100 occurrences."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"), max_words=5, min_count=100, top=2000)
+
+
+def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10 probability by trigrams, learnt from documents outside the held-out tenth."""
+    docs = _table(spark, tables_dir, "documents")
+    scores = backoff_model.text_log_probabilities(docs, _fold(10) != 0, order=3)
+    held_out = F.coalesce(_fold(10) == 0, F.lit(False)).alias("held_out")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
