@@ -140,25 +140,26 @@ class BackoffAutomaton:
 
     ``grams`` numbers the n-grams that end at each token, a row for each length; ``counts`` holds
     how often each occurs in training. ``chances`` are the words' own probabilities, at each
-    token. An n-gram's probability takes ``prior`` occurrences from that of one word less, so
-    those of all words after a state add up to one.
+    token. After ``n`` words, ``priors[n - 1]`` occurrences are shared out by the probabilities
+    after one word less, so those of all words after a state add up to one.
     """
 
-    def __init__(self, tokens: np.ndarray, grams: np.ndarray, counts: np.ndarray, chances: np.ndarray, prior: float) -> None:
-        order, size = len(grams), int(tokens.max()) + 1
+    def __init__(self, tokens: np.ndarray, grams: np.ndarray, counts: np.ndarray, chances: np.ndarray, priors: tuple[float, ...]) -> None:
+        order, size = len(priors) + 1, int(tokens.max()) + 1
         ids, at = np.unique(grams, return_inverse=True)
         at = at.reshape(grams.shape)
         known = counts[ids]
-        chance, fail, arc_of = np.ones(len(ids)), np.zeros(len(ids), np.int64), {}
+        chance, prior, fail, arc_of = np.ones(len(ids)), np.ones(len(ids)), np.zeros(len(ids), np.int64), {}
         root = len(ids)
         # Single words: an arc from the root each, known or not.
         chance[at[0]], fail[at[0]] = chances, root
         target = np.where((known > 0) & (order > 1), np.arange(len(ids)), root)
         arc_of.update(zip((root * size + tokens).tolist(), at[0].tolist()))
         for n in range(1, order):
+            prior[at[n - 1]] = priors[n - 1]
             now = np.nonzero(known[at[n, 1:]] > 0)[0] + 1
             arc, state, shorter = at[n, now], at[n - 1, now - 1], at[n - 1, now]
-            chance[arc] = (known[arc] + prior * chance[shorter]) / (known[state] + prior)
+            chance[arc] = (known[arc] + prior[state] * chance[shorter]) / (known[state] + prior[state])
             fail[arc] = shorter
             if n == order - 1:
                 target[arc] = shorter
@@ -182,9 +183,9 @@ class BackoffAutomaton:
         return total
 
 
-def block_scores(texts: list[bytes], totals: np.ndarray, order: int, prior: float, tokens: int, words: int) -> dict[str, list]:
+def block_scores(texts: list[bytes], totals: np.ndarray, priors: tuple[float, ...], tokens: int, words: int) -> dict[str, list]:
     """Scores of a block's texts, given the training totals of its distinct hashes, in their order."""
-    grams = Grams(texts, order)
+    grams = Grams(texts, len(priors) + 1)
     keys, at = grams.distinct()
     counts = np.where(keys == 0, 0, totals)
     # The mark before the first text: as a state it is the end of a text, like the marks after.
@@ -197,7 +198,7 @@ def block_scores(texts: list[bytes], totals: np.ndarray, order: int, prior: floa
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(grams.ends, grams.ends[first] + TOKENS_AT_ONCE, "right")) - 1)
         part = slice(grams.ends[first], grams.ends[last] + 1)
-        automaton = BackoffAutomaton(grams.tokens[part], at[:, part], counts, chances[part], prior)
+        automaton = BackoffAutomaton(grams.tokens[part], at[:, part], counts, chances[part], priors)
         for start, end in zip(grams.ends[first:last], grams.ends[first + 1 : last + 1]):
             scores.append(automaton.walk(grams.tokens[start + 1 : end + 1].tolist()))
         first = last
@@ -210,14 +211,15 @@ def block_scores(texts: list[bytes], totals: np.ndarray, order: int, prior: floa
 
 
 def text_log_probabilities(
-    docs: DataFrame, learn: Column, order: int = 3, prior: float = 4.0, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, learn: Column, priors: tuple[float, ...] = (1000.0, 20.0), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The log10 probability of each text, by the texts of the rows where ``learn`` is true.
 
     Tokens are the words (A-Z count as a-z) and an end after each text. Columns: ``doc_id``;
     ``n_tokens``; ``n_known``, those that training texts hold; ``train_tokens``, the number of
     training tokens; ``base_score``, by the frequencies of single tokens alone; ``score``, by
-    n-grams of up to ``order`` tokens. Null and empty texts are an end alone, repeated rows get a
+    n-grams: after the last word, the last two and so on, as many as there are ``priors``. The
+    lower a prior, the more the model trusts what it has seen after as many words. Null and empty texts are an end alone, repeated rows get a
     row and count each, null in ``learn`` is false, other columns are not read, and an empty
     table gives an empty result. N-grams are told apart by 64-bit hashes.
     """
@@ -227,7 +229,7 @@ def text_log_probabilities(
     )
     blocks = text_blocks(chosen)
     slices = max(blocks.count(), 1)
-    requests = _requests(blocks, order, slices)
+    requests = _requests(blocks, len(priors) + 1, slices)
     totals = stored(
         requests.groupBy("slice").applyInArrow(_totals, "block long, slice long, totals binary, tokens long, words long"), "gram-totals"
     )
@@ -237,7 +239,7 @@ def text_log_probabilities(
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         rows = block["docs"].combine_chunks().flatten()
         parts = answers.sort_by("slice")["totals"].to_pylist()
-        found = block_scores(rows.field("text").to_pylist(), np.concatenate(list(map(from_bytes, parts))), order, prior, tokens, words)
+        found = block_scores(rows.field("text").to_pylist(), np.concatenate(list(map(from_bytes, parts))), priors, tokens, words)
         return pa.table({"doc_id": rows.field("doc_id"), **found})
 
     id_type = docs.schema[id_column].dataType.simpleString()

@@ -126,6 +126,6 @@ def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's log10 probability by trigrams, learnt from documents outside the held-out tenth."""
     docs = _table(spark, tables_dir, "documents")
-    scores = backoff_model.text_log_probabilities(docs, _fold(10) != 0, order=3)
+    scores = backoff_model.text_log_probabilities(docs, _fold(10) != 0)
     held_out = F.coalesce(_fold(10) == 0, F.lit(False)).alias("held_out")
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from oeelens.llm.backoff_model import text_log_probabilities
 
-PRIOR = 4.0
+PRIORS = (6.0, 2.0)
 
 
 def tokens_of(text: str | None) -> list[str]:
@@ -34,8 +34,8 @@ class PlainModel:
     def chance(self, history: tuple, token: str) -> float:
         if not history:
             return (self.counts[token,] + 0.1) / (self.total + 0.1 * (self.words + 1))
-        lower = self.chance(history[1:], token)
-        return (self.counts[(*history, token)] + PRIOR * lower) / (self.counts[history] + PRIOR)
+        prior, lower = PRIORS[len(history) - 1], self.chance(history[1:], token)
+        return (self.counts[(*history, token)] + prior * lower) / (self.counts[history] + prior)
 
     def scores(self, text: str | None) -> tuple:
         tokens = ["</s>", *tokens_of(text)]
@@ -56,7 +56,7 @@ def test_equals_a_model_counted_in_plain_python(spark, order):
     texts = [" ".join(draw.choices("the end of a Day is near été".split(), k=draw.randint(1, 30))) for _ in range(80)] + ODD
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, block string").repartition(3)
     model = PlainModel([t for i, t in enumerate(texts) if i % 4], order)
-    got = {r[0]: r[1:] for r in text_log_probabilities(docs, F.col("doc_id") % 4 != 0, order, PRIOR).collect()}
+    got = {r[0]: r[1:] for r in text_log_probabilities(docs, F.col("doc_id") % 4 != 0, PRIORS[: order - 1]).collect()}
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
         assert got[i] == pytest.approx(model.scores(text), rel=1e-9)
