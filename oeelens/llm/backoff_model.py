@@ -22,10 +22,11 @@ from xxhash import xxh3_64_intdigest
 
 from oeelens.llm.tables import read_few_texts_at_once, stored, text_or_empty
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 # An automaton is built for about this many tokens at a time.
-TOKENS_AT_ONCE = 1 << 18
+TOKENS_AT_ONCE = 1 << 16
 END = 0  # the number of the token that ends a text, and stands before the next one
+MARKS, SINGLE = np.uint64(0xFF), np.uint64(0x100)
 PSEUDO_COUNT = 0.1  # added to every word's count, and to that of all unknown words together
 
 _TOTALS = pa.schema([("block", pa.int64()), ("slice", pa.int64()), ("totals", pa.binary()), ("tokens", pa.int64()), ("words", pa.int64())])
@@ -33,7 +34,7 @@ _TOTALS = pa.schema([("block", pa.int64()), ("slice", pa.int64()), ("totals", pa
 
 def by_byte(values: np.ndarray) -> bytes:
     """64-bit numbers as bytes, all first bytes first, and so on: sorted or small numbers then compress well."""
-    return values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return values.view("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def from_bytes(data: bytes) -> np.ndarray:
@@ -41,64 +42,75 @@ def from_bytes(data: bytes) -> np.ndarray:
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """``docs`` in rows of about ``BLOCK_BYTES``: ``block``, ``docs`` (an array of the input's rows)."""
+    """The tokens of ``doc_id``, ``learn``, ``text`` in rows of about ``BLOCK_BYTES`` of text.
+
+    Columns: ``block``; ``ids`` and ``learn``, one element a text; ``tokens``, the numbers of all
+    tokens, with an ``END`` before each text and after the last; ``words``, the hash of each number.
+    """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Array] = []
-        for batch in batches:
-            held.append(batch["doc"])
-            if sum(part.nbytes for part in held) >= BLOCK_BYTES:
-                yield one_row(held)
-                held = []
-        if held:
-            yield one_row(held)
+        ids, learn, size, tokens, number = [], [], 0, [END], defaultdict(count(1).__next__, {})
 
-    def one_row(parts: list[pa.Array]) -> pa.RecordBatch:
-        rows = pa.concat_arrays(parts)
-        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)], ["docs"])
+        def one_row() -> pa.RecordBatch:
+            hashes = np.fromiter(map(xxh3_64_intdigest, [b"", *number]), np.uint64, len(number) + 1)
+            lists = [pa.ListArray.from_arrays([0, len(rows)], rows) for rows in map(pa.concat_arrays, (ids, learn))]
+            blobs = [pa.array([by_byte(values)]) for values in (np.array(tokens), hashes)]
+            return pa.RecordBatch.from_arrays(lists + blobs, ["ids", "learn", "tokens", "words"])
 
-    row = docs.select(F.struct("*").alias("doc"))
-    blocks = row.mapInArrow(gather, f"docs array<{row.schema['doc'].dataType.simpleString()}>")
-    return stored(blocks.select(F.monotonically_increasing_id().alias("block"), "docs"), "text-blocks")
+        for batch in batches:
+            ids.append(batch["doc_id"])
+            learn.append(batch["learn"])
+            for text in batch["text"].to_pylist():
+                tokens += map(number.__getitem__, text.lower().split())
+                tokens.append(END)
+                size += len(text)
+            if size >= BLOCK_BYTES:
+                yield one_row()
+                ids, learn, size, tokens, number = [], [], 0, [END], defaultdict(count(1).__next__, {})
+        if ids:
+            yield one_row()
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    blocks = docs.mapInArrow(gather, f"ids array<{id_type}>, learn array<boolean>, tokens binary, words binary")
+    return stored(blocks.select(F.monotonically_increasing_id().alias("block"), "*"), "text-blocks")
 
 
 class Grams:
-    """The tokens of a block's texts with the hashes of the n-grams that end at each.
+    """A block's tokens with the hashes of the n-grams that end at each.
 
-    The texts follow each other, with an ``END`` before each. ``keys[n - 1]`` holds a hash for
-    each token, or 0 where the n-gram would reach back beyond the text's start. Hashes of single
-    words are odd, others even.
+    ``keys[n - 1]`` holds a hash for each token, or 0 where the n-gram would reach back beyond
+    its text's start. A hash has 56 bits, the lowest of which tells single words, above 8 bits
+    that are free for marks.
     """
 
-    def __init__(self, texts: list[bytes], order: int) -> None:
-        number = defaultdict(count(1).__next__, {})
-        tokens = [END]
-        for text in texts:
-            tokens += map(number.__getitem__, text.lower().split())
-            tokens.append(END)
-        self.tokens = np.array(tokens)
+    def __init__(self, tokens: bytes, words: bytes, order: int) -> None:
+        self.tokens = from_bytes(tokens)
         self.ends = np.nonzero(self.tokens == END)[0]
-        word = np.fromiter(map(xxh3_64_intdigest, [b"", *number]), np.uint64, len(number) + 1)[self.tokens]
-        last, self.keys = word, [(word | np.uint64(1)).view(np.int64)]
+        word = from_bytes(words).view(np.uint64)[self.tokens]
+        last, self.keys = word, [word & ~MARKS | SINGLE]
         for n in range(2, order + 1):
             longer = np.zeros_like(word)
-            longer[1:] = (last[:-1] ^ last[:-1] >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + word[1:] | np.uint64(2)
+            longer[1:] = (last[:-1] ^ last[:-1] >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + word[1:] | SINGLE << np.uint64(1)
             longer[1:][last[:-1] == 0] = 0
             if n > 2:  # an end may only be the first token
                 longer[1:][self.tokens[:-1] == END] = 0
             last = longer
-            self.keys.append((longer & ~np.uint64(1)).view(np.int64))
+            self.keys.append(longer & ~(MARKS | SINGLE))
         for keys in self.keys:
             keys[0] = 0  # the mark before the first text is not a token
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """All distinct hashes in order, and for each token and length the number of its hash."""
-        keys, at = np.unique(np.concatenate(self.keys).view(np.uint64), return_inverse=True)
+        keys, at = np.unique(np.concatenate(self.keys), return_inverse=True)
         return keys, at.reshape(len(self.keys), -1)
 
-    def in_training(self, learn: np.ndarray) -> np.ndarray:
-        """Whether each token belongs to a text to learn from."""
-        return np.concatenate([[False], np.repeat(learn, np.diff(self.ends))])
+    def learnt(self, learn: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+        """All distinct hashes in order, and how often the texts marked in ``learn`` hold each."""
+        marks = np.concatenate([[False], np.repeat(learn, np.diff(self.ends))]).astype(np.uint64)
+        marked = np.sort(np.concatenate([keys | marks for keys in self.keys]))
+        keys = marked & ~MARKS
+        first = np.concatenate([[0], np.nonzero(keys[1:] != keys[:-1])[0] + 1])
+        return keys[first], np.add.reduceat((marked & MARKS).view(np.int64), first)
 
 
 def _slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
@@ -110,13 +122,10 @@ def _requests(blocks: DataFrame, order: int, slices: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, docs in zip(batch["block"].to_pylist(), batch["docs"]):
-                grams = Grams(docs.values.field("text").to_pylist(), order)
-                keys, at = grams.distinct()
-                learn = grams.in_training(docs.values.field("learn").to_numpy(zero_copy_only=False))
-                counts = np.bincount(at[:, learn].ravel(), minlength=len(keys))
+            for block, learn, tokens, words in zip(*(batch[c].to_pylist() for c in ("block", "learn", "tokens", "words"))):
+                keys, counts = Grams(tokens, words, order).learnt(learn)
                 numbers, starts = np.unique(_slice_of(keys, slices), return_index=True)
-                parts = [[by_byte(part) for part in np.split(values, starts[1:])] for values in (keys.view(np.int64), counts)]
+                parts = [[by_byte(part) for part in np.split(values, starts[1:])] for values in (keys, counts)]
                 yield pa.RecordBatch.from_pydict({"block": [block] * len(numbers), "slice": numbers, "keys": parts[0], "counts": parts[1]})
 
     return blocks.mapInArrow(ask, "block long, slice long, keys binary, counts binary")
@@ -128,7 +137,7 @@ def _totals(asked: pa.Table) -> pa.Table:
     counts = np.concatenate([from_bytes(part) for part in asked["counts"].to_pylist()])
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(at, counts, len(distinct)).astype(np.int64)
-    single = totals[(distinct & 1 == 1) & (totals > 0)]
+    single = totals[(distinct & int(SINGLE) != 0) & (totals > 0)]
     answers = np.split(totals[at], np.cumsum([len(part) for part in keys])[:-1])
     others = [0] * (len(keys) - 1)
     columns = [asked["block"], asked["slice"], list(map(by_byte, answers)), [int(single.sum()), *others], [len(single), *others]]
@@ -146,24 +155,27 @@ class BackoffAutomaton:
 
     def __init__(self, tokens: np.ndarray, grams: np.ndarray, counts: np.ndarray, chances: np.ndarray, priors: tuple[float, ...]) -> None:
         order, size = len(priors) + 1, int(tokens.max()) + 1
-        ids, at = np.unique(grams, return_inverse=True)
-        at = at.reshape(grams.shape)
-        known = counts[ids]
-        chance, prior, fail, arc_of = np.ones(len(ids)), np.ones(len(ids)), np.zeros(len(ids), np.int64), {}
-        root = len(ids)
-        # Single words: an arc from the root each, known or not.
-        chance[at[0]], fail[at[0]] = chances, root
+        used = np.zeros(len(counts), bool)
+        used[grams] = True
+        ids = np.nonzero(used)[0]
+        number = np.cumsum(used) - 1
+        at, known, root = number[grams], counts[ids], len(ids)
+        chance, prior, fail = np.ones(len(ids)), np.ones(len(ids)), np.full(len(ids), root)
+        # Each n-gram is an arc: from the state before its last word, read with that word.
+        read = np.full(len(ids), -1)
+        # Single words have an arc from the root each, known or not.
+        chance[at[0]], read[at[0]] = chances, root * size + tokens
         target = np.where((known > 0) & (order > 1), np.arange(len(ids)), root)
-        arc_of.update(zip((root * size + tokens).tolist(), at[0].tolist()))
         for n in range(1, order):
             prior[at[n - 1]] = priors[n - 1]
             now = np.nonzero(known[at[n, 1:]] > 0)[0] + 1
             arc, state, shorter = at[n, now], at[n - 1, now - 1], at[n - 1, now]
             chance[arc] = (known[arc] + prior[state] * chance[shorter]) / (known[state] + prior[state])
-            fail[arc] = shorter
+            fail[arc], read[arc] = shorter, state * size + tokens[now]
             if n == order - 1:
                 target[arc] = shorter
-            arc_of.update(zip((state * size + tokens[now]).tolist(), arc.tolist()))
+        arcs = np.nonzero(read >= 0)[0]
+        arc_of = dict(zip(read[arcs].tolist(), arcs.tolist()))
         self.size, self.arc_of, self.target, self.fail = size, arc_of, target.tolist(), fail.tolist()
         self.weight = np.log10(chance).tolist()
         self.fail_weight = np.log10(prior / (known + prior)).tolist()
@@ -183,9 +195,8 @@ class BackoffAutomaton:
         return total
 
 
-def block_scores(texts: list[bytes], totals: np.ndarray, priors: tuple[float, ...], tokens: int, words: int) -> dict[str, list]:
+def block_scores(grams: Grams, totals: np.ndarray, priors: tuple[float, ...], tokens: int, words: int) -> dict[str, list]:
     """Scores of a block's texts, given the training totals of its distinct hashes, in their order."""
-    grams = Grams(texts, len(priors) + 1)
     keys, at = grams.distinct()
     counts = np.where(keys == 0, 0, totals)
     # The mark before the first text: as a state it is the end of a text, like the marks after.
@@ -195,7 +206,7 @@ def block_scores(texts: list[bytes], totals: np.ndarray, priors: tuple[float, ..
     base, starts = np.log10(chances), grams.ends[:-1] + 1
     scores: list[float] = []
     first = 0
-    while first < len(texts):
+    while first < len(starts):
         last = max(first + 1, int(np.searchsorted(grams.ends, grams.ends[first] + TOKENS_AT_ONCE, "right")) - 1)
         part = slice(grams.ends[first], grams.ends[last] + 1)
         automaton = BackoffAutomaton(grams.tokens[part], at[:, part], counts, chances[part], priors)
@@ -221,7 +232,7 @@ def text_log_probabilities(
     n-grams: after the last word, the last two and so on, as many as there are ``priors``. The
     lower a prior, the more the model trusts what it has seen after as many words. Null and empty texts are an end alone, repeated rows get a
     row and count each, null in ``learn`` is false, other columns are not read, and an empty
-    table gives an empty result. N-grams are told apart by 64-bit hashes.
+    table gives an empty result. N-grams are told apart by 56-bit hashes.
     """
     read_few_texts_at_once()
     chosen = docs.select(
@@ -237,10 +248,9 @@ def text_log_probabilities(
     tokens, words = sums["tokens"] or 0, sums["words"] or 0
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = block["docs"].combine_chunks().flatten()
-        parts = answers.sort_by("slice")["totals"].to_pylist()
-        found = block_scores(rows.field("text").to_pylist(), np.concatenate(list(map(from_bytes, parts))), priors, tokens, words)
-        return pa.table({"doc_id": rows.field("doc_id"), **found})
+        grams = Grams(block["tokens"][0].as_py(), block["words"][0].as_py(), len(priors) + 1)
+        totals = np.concatenate(list(map(from_bytes, answers.sort_by("slice")["totals"].to_pylist())))
+        return pa.table({"doc_id": block["ids"].combine_chunks().flatten(), **block_scores(grams, totals, priors, tokens, words)})
 
     id_type = docs.schema[id_column].dataType.simpleString()
     scored = (

@@ -208,20 +208,22 @@ def pack_documents(
         "slot_length long, first long, last long, sequence long, position long, per_sequence long",
     )
     number, nth = F.col("before") + F.col("nth"), F.col("before") + F.col("nth") - F.col("first")
-    packed = (
-        pieces.join(before, ["length", "part"])
+    key = ["part", "length", "nth"]
+    placed = (
+        pieces.drop("ids")
+        .join(before, ["length", "part"])
         # The plan's size depends on the capacity alone.
         .join(F.broadcast(places), (F.col("length") == F.col("slot_length")) & number.between(F.col("first"), F.col("last")))
         .select(
-            "doc_id",
-            "piece",
-            "start",
-            "length",
-            "ids",
-            "ids_crc32",
+            *key,
             (F.col("sequence") + F.floor(nth / F.col("per_sequence"))).cast("long").alias("sequence_id"),
             (F.col("position") + nth % F.col("per_sequence") * F.col("length")).cast("long").alias("offset"),
             "place",
         )
     )
-    return (packed if place is None else numbered_in_order(packed)).drop("place")
+    if place is not None:
+        placed = numbered_in_order(stored(placed, "packing-places"))
+    # Ids are many times as large as all else, so they move once, when every piece has its place.
+    return pieces.drop("place").join(placed.drop("place"), key).select(
+        "doc_id", "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset"
+    )
