@@ -83,4 +83,9 @@ BATCH_JOBS = {
     "device_changeover_loss": trends.device_changeover_loss,
     "late_row_kpi_drift": trends.late_row_kpi_drift,
     "oee_loss_waterfall": trends.oee_loss_waterfall,
+    "point_in_time_kpis": kpis.point_in_time_kpis,
+    "landing_file_verdicts": landing.landing_file_verdicts,
+    "landing_full_run": landing.landing_full_run,
+    "fact_incremental_upsert": runs.fact_incremental_upsert,
+    "tester_silent_spans": dimensions.tester_silent_spans,
 }

@@ -34,3 +34,8 @@ def tester_downtime_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and week, testers ranked by downtime minutes with their cumulative share."""
     trusted = quality.trusted_rows(quality.classify(tables.fact(spark, tables_dir)))
     return dimensions.downtime_pareto(trusted, tables.testers(spark, tables_dir))
+
+
+def tester_silent_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days without any data from a registered tester."""
+    return dimensions.silent_spans(tables.fact(spark, tables_dir), tables.testers(spark, tables_dir))

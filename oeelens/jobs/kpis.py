@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oeelens.functions.columns import BAD_DATA, MISSING_DATA, OK
 from oeelens.jobs.rows import eligible
-from oeelens.operators import kpis, metrics, quality
+from oeelens.operators import history, kpis, metrics, quality
 from oeelens.session import materialize
 from oeelens.sources import tables
 
@@ -124,3 +124,12 @@ def kpi_row_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
         "eligible_rows",
         "no_target_rows",
     )
+
+
+def point_in_time_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPIs by the target in force on each test day, repeated rows counted once, beside the reported mean OEE."""
+    fact, devices = tables.fact(spark, tables_dir), tables.devices(spark, tables_dir)
+    ok = quality.trusted_rows(quality.classify(metrics.drop_stale_target(fact).distinct())).select(*fact.columns)
+    measured = metrics.with_oee_factors(history.target_in_force(ok, devices))
+    reported = kpi_summaries(spark, tables_dir).select("level", "key", F.col("avg_oee").alias("reported_avg_oee"))
+    return kpis.kpi_summaries(metrics.kpi_eligible_rows(measured)).join(reported, ["level", "key"], "left")

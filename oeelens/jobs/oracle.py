@@ -17,6 +17,7 @@ PREFIXES = ("metric_path", "landing_fields", "stream_rows", "dataset_checks")
 PREFIX_OF = {
     "landing_rows_typed": "landing_fields",
     "landing_incremental_load": "landing_fields",
+    "landing_file_verdicts": "landing_fields",
     "streaming_landing_ingest": "landing_fields",
     "coerce_numeric": "landing_fields",
     "coerce_date": "landing_fields",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oeelens.jobs.validation import contracts_by_dataset, frames_by_dataset
 from oeelens.operators import metrics, quality
-from oeelens.plans import fact_writes, full_run
+from oeelens.plans import fact_loads, fact_writes, full_run
 from oeelens.session import new_work_dir
 from oeelens.sources import tables
 
@@ -46,3 +46,9 @@ def oee_full_run(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
         out_dir or new_work_dir(spark, "full_run"),
     )
     return result.kpis
+
+
+def fact_incremental_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the fact month by month of its load time; returns what each load changed per test date."""
+    root = out_dir or new_work_dir(spark, "fact_loads")
+    return fact_loads.load_by_month(tables.fact(spark, tables_dir), root)

@@ -122,3 +122,31 @@ def downtime_pareto(trusted: DataFrame, registry: DataFrame, vital_share: float
         F.when(total > 0, cum.cast("double") / total.cast("double")).alias("cumulative_share"),
         ((total > 0) & ((cum - F.col("_down")) < total * share)).alias("vital_few"),
     )
+
+
+def silent_spans(fact: DataFrame, registry: DataFrame) -> DataFrame:
+    """Longest runs of dates on which a registered tester sent no row of any quality.
+
+    Dates run from the fact's first, or the tester's commissioning if later, to its last. The
+    fact shrinks to one row per tester and date before anything is joined; a silent span is
+    then a step of more than a day between neighbouring dates, with a day beyond each end of
+    the calendar standing in as one that was heard.
+    """
+    heard = fact.select("tester_id", "date").distinct()
+    calendar = fact.agg(F.min("date").alias("first"), F.max("date").alias("last"))  # one row
+    watched = registry.crossJoin(F.broadcast(calendar)).select(
+        "tester_id", "site", F.greatest("commissioned_on", "first").alias("start"), "last"
+    )
+    watched = watched.where("start <= last")
+    edges = watched.select("tester_id", F.explode(F.array(F.date_sub("start", 1), F.date_add("last", 1))).alias("date"))
+    following = F.lead("date").over(Window.partitionBy("tester_id").orderBy("date"))
+    inside = heard.join(watched.select("tester_id", "start"), "tester_id").where("date >= start").select("tester_id", "date")
+    spans = inside.union(edges).withColumn("next", following).where(F.datediff("next", "date") > 1)
+    return spans.join(watched, "tester_id").select(
+        "tester_id",
+        F.date_add("date", 1).alias("start_date"),
+        F.date_sub("next", 1).alias("end_date"),
+        (F.datediff("next", "date") - 1).alias("days"),
+        "site",
+        (F.col("next") > F.col("last")).alias("still_silent"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oeelens.functions.columns import FACT_COLUMNS
+from oeelens.operators.joins import dimension_join
 
 FACT_KEY = ("date", "tester_id", "device")
 # After loaded_at, these decide between versions loaded at the same instant (nulls lowest).
@@ -120,3 +121,16 @@ def late_arrivals(fact: DataFrame, grace_days: int = 2) -> DataFrame:
         F.max(F.when(late, delay_days)).cast("int").alias("max_delay_days"),
     )
     return per_date.where(F.col("late_rows") > 0)
+
+
+def target_in_force(fact: DataFrame, devices: DataFrame, target: str = "test_time_sec_target") -> DataFrame:
+    """``fact`` with the device target that was the latest when each row's date ended, or null.
+
+    A device's versions travel as one array, so the join keeps one row per fact row however
+    often a target was revised. Versions of one instant count by their greater target.
+    """
+    version = F.struct(F.col("updated_at").cast("timestamp_ntz").alias("since"), F.col(target).alias("target"))
+    versions = devices.groupBy("device").agg(F.collect_set(version).alias("_versions"))
+    day_end = F.date_add("date", 1).cast("timestamp_ntz")
+    known = F.array_max(F.filter("_versions", lambda v: v["since"] < day_end))
+    return dimension_join(fact, versions, ["device"]).withColumn(target, known["target"]).drop("_versions")

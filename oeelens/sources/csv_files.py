@@ -11,9 +11,10 @@ can be told apart from one that was simply missing the value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from oeelens.functions.columns import (
     COUNT_MEASURES,
@@ -26,9 +27,7 @@ from oeelens.functions.columns import (
     strip_outer_space,
 )
 from oeelens.plans.release import READ_ERRORS
-
-# The column read after the header's columns, to catch lines with extra fields.
-SPARE_FIELD = "_field_beyond_header"
+from oeelens.session import materialize
 
 # Declared kinds of the columns the floor tables carry; other columns stay text.
 DATE_COLUMNS = ("date", "commissioned_on")
@@ -36,35 +35,68 @@ INTEGER_COLUMNS = COUNT_MEASURES
 DECIMAL_COLUMNS = tuple(m for m in MEASURES if m not in COUNT_MEASURES) + ("test_time_sec_target",)
 
 
+# Quoted fields, closed or not, which may hold commas of their own.
+QUOTED = r'"([^"]|"")*("|$)'
+LOAD_FAILED = "Load failed"
+
+
+def csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all files below ``path`` that are not blank: ``file``, ``place`` (orders them), ``value``."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    return lines.select(F.col("_metadata.file_path").alias("file"), place.alias("place"), "value").where(F.trim("value") != "")
+
+
+def file_report(lines: DataFrame) -> DataFrame:
+    """Per file: ``names`` (its header), ``data_lines``, and ``status`` FAIL with a ``reason`` if a line is longer than the header."""
+    fields = F.size(F.split(F.regexp_replace("value", QUOTED, ""), ",", -1))
+    files = lines.groupBy("file").agg(
+        F.min_by("value", "place").alias("header"), F.max(fields).alias("longest"), (F.count("*") - 1).alias("data_lines")
+    )
+    names = F.transform(F.split("header", ",", -1), lambda name: F.regexp_replace(name, r'^[\s"\uFEFF]+|[\s"]+$', ""))
+    failed = F.col("longest") > F.size("names")
+    return files.withColumn("names", names).select(
+        "file",
+        "header",
+        "names",
+        "data_lines",
+        F.when(failed, "FAIL").otherwise("PASS").alias("status"),
+        F.when(failed, LOAD_FAILED).alias("reason"),
+    )
+
+
+def rows_by_name(lines: DataFrame, files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``file`` and ``columns`` as text for each data line of the ``files`` that did not fail.
+
+    Each file's own header says where a column is; one that it lacks is null, like the fields
+    that a short line lacks. A header repeated within its file is no data.
+    """
+    read = files.where("status <> 'FAIL'").select("file", "header", "names")
+    width = read.agg(F.max(F.size("names"))).first()[0] or 1
+    record = F.from_csv("value", ", ".join(f"f{i} string" for i in range(width)), {"escape": '"'})
+    fields = F.array(*(F.col(f"record.f{i}") for i in range(width)))
+    found = lines.join(read, "file").where("value <> header").select("file", "names", record.alias("record"))
+    places = [F.get("fields", F.array_position("names", name).cast("int") - 1).alias(name) for name in columns]
+    return found.select("file", "names", fields.alias("fields")).select("file", *places)
+
+
 def read_headed_csv(spark: SparkSession, path: str) -> DataFrame | None:
-    """All columns as text by header name, or None when the path cannot be read.
+    """A dataset's files as one table of text columns, or None when one of them cannot be read.
 
-    A short line is padded with nulls. A line with more fields than the header makes
-    every action over the table fail, so the dataset's verdict is ``Load failed``: the
-    columns are read by position with one spare column after the header's, and a row
-    filter (never pruned away) raises when that spare column holds a field. An extra
-    field that is empty reads as null and is not noticed.
+    Columns are matched by name in every file, whatever their order; the table has those of
+    all headers. A short line is padded with nulls. One with more fields than its header makes
+    the whole dataset unreadable, as the dataset is released or held back as one.
     """
     try:
-        names = (
-            spark.read.option("header", True).option("inferSchema", False).csv(path).columns
-        )
-        schema = T.StructType(
-            [T.StructField(n, T.StringType()) for n in names]
-            + [T.StructField(SPARE_FIELD, T.StringType())]
-        )
-        df = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", True)
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
+        lines = csv_lines(spark, path)
+        files = materialize(file_report(lines))
     except READ_ERRORS:
         return None
-    too_long = F.col(SPARE_FIELD).isNotNull()
-    no_extra_fields = F.when(too_long, F.raise_error(F.lit(f"a line of {path} has more fields than its header")))
-    return df.where(no_extra_fields.otherwise(F.lit(True))).drop(SPARE_FIELD)
+    headers = files.groupBy("names").agg(F.min("file").alias("first"), F.min("status").alias("status")).orderBy("first").collect()
+    if not headers or any(header["status"] == "FAIL" for header in headers):
+        return None
+    names = dict.fromkeys(name for header in headers for name in header["names"] if name)
+    return rows_by_name(lines, files, list(names)).drop("file")
 
 
 def _parse(name: str) -> Column:
