@@ -16,6 +16,8 @@ from xxhash import xxh3_128_digest
 from oeelens.llm.tables import read_few_texts_at_once, text_or_empty
 
 TRIMMED = " \t\n\v\f\r"
+# The places of one line are matched in this many groups, as a line may be in every document.
+SPREAD = 8
 
 
 def line_key(line: str, min_length: int) -> bytes | None:
@@ -39,6 +41,14 @@ def _identity(*values: Column) -> Column:
     return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
 
 
+def _common_places(lines: DataFrame, common: DataFrame) -> DataFrame:
+    """``document`` and ``position`` of the lines whose keys are in ``common``."""
+    places = lines.select("document", F.posexplode("keys").alias("position", "key")).where("key is not null")
+    group = F.pmod(F.hash("document", "position"), F.lit(SPREAD)).alias("group")
+    groups = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("group")
+    return places.select("*", group).join(common.select("key", groups), ["key", "group"], "left_semi").select("document", "position")
+
+
 def drop_common_lines(
     docs: DataFrame,
     min_documents: int,
@@ -65,13 +75,7 @@ def drop_common_lines(
         .select("key")
     )
     # Repeated rows share their identity and their lines, so one set of positions serves all.
-    dropped = (
-        lines.select("document", F.posexplode("keys").alias("position", "key"))
-        .where("key is not null")
-        .join(common, "key", "left_semi")
-        .groupBy("document")
-        .agg(F.collect_set("position").alias("dropped"))
-    )
+    dropped = _common_places(lines, common).groupBy("document").agg(F.collect_set("position").alias("dropped"))
     whole = docs.select(identity.alias("document"), F.struct("*").alias("row"), text.alias("text"))
     split = whole.join(dropped, "document", "left").withColumn("lines", F.split("text", "\n"))
     positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from oeelens.llm.line_dedup import drop_common_lines
+from pyspark.sql import functions as F
+
+from oeelens.llm.line_dedup import _common_places, drop_common_lines
 
 WHITE = " \t\n\v\f\r"
 
@@ -51,3 +53,18 @@ def test_repeated_rows_and_null_ids(spark):
 
 def test_empty_table(spark):
     assert drop_common_lines(spark.createDataFrame([], "doc_id long, text string"), 2).count() == 0
+
+
+def test_places_of_one_line_are_spread_over_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    lines = spark.range(400).select(F.struct("id").alias("document"), F.array(F.lit(b"same")).alias("keys"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = _common_places(lines, lines.select(F.lit(b"same").alias("key")).distinct())
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 400 and max(sizes) < 400
