@@ -3,6 +3,11 @@
 Toxic documents go, lines that many documents share are dropped, one document of each group
 of near duplicates stays, sources are mixed to their weights, and the rest is packed into
 sequences. Each stage reads the table that the one before it has written.
+
+Null texts pass every filter as empty ones. Repeated rows count as documents of their own until
+one of each group of near duplicates is kept; of equal ids one row stays there. Ties between
+sources or documents are broken by hashes and ids, so reruns agree. Columns that the stages do
+not know are carried along under any name, up to packing. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -24,11 +29,17 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, less the lines that ten or more of them hold."""
+    """All documents, less the lines that ten or more of them hold.
+
+    A document that loses all lines stays as an empty text. ``n_chars``, where there is one,
+    follows the text.
+    """
     lines = line_dedup.drop_common_lines(docs, min_documents=10)
     text = F.when(F.col("n_dropped") > 0, F.col("kept")).otherwise(F.col("row.text"))
-    changed = lines.select("row.*", text.alias("_kept")).withColumn("text", F.col("_kept")).drop("_kept")
-    return changed.withColumn("n_chars", F.length("text").cast("long"))
+    row = F.col("row").withField("text", text)
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length(text).cast("long"))
+    return lines.select(row.alias("row")).select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
