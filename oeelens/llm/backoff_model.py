@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from oeelens.llm.tables import read_few_texts_at_once, stored, text_or_empty
 
@@ -33,12 +34,17 @@ _TOTALS = pa.schema([("block", pa.int64()), ("slice", pa.int64()), ("totals", pa
 
 
 def by_byte(values: np.ndarray) -> bytes:
-    """64-bit numbers as bytes, all first bytes first, and so on: sorted or small numbers then compress well."""
-    return values.view("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers compressed, all first bytes first, and so on: small numbers then take a few bits each."""
+    return ZstdCompressor(level=1).compress(values.view("<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def from_bytes(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    return np.frombuffer(ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
+def steps(ascending: np.ndarray) -> np.ndarray:
+    """Ascending numbers as the first one and the differences after it, which ``cumsum`` undoes."""
+    return np.diff(ascending, prepend=ascending.dtype.type(0))
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
@@ -125,15 +131,16 @@ def _requests(blocks: DataFrame, order: int, slices: int) -> DataFrame:
             for block, learn, tokens, words in zip(*(batch[c].to_pylist() for c in ("block", "learn", "tokens", "words"))):
                 keys, counts = Grams(tokens, words, order).learnt(learn)
                 numbers, starts = np.unique(_slice_of(keys, slices), return_index=True)
-                parts = [[by_byte(part) for part in np.split(values, starts[1:])] for values in (keys, counts)]
-                yield pa.RecordBatch.from_pydict({"block": [block] * len(numbers), "slice": numbers, "keys": parts[0], "counts": parts[1]})
+                parts = [np.split(values, starts[1:]) for values in (keys, counts)]
+                blobs = [list(map(by_byte, map(steps, parts[0]))), list(map(by_byte, parts[1]))]
+                yield pa.RecordBatch.from_pydict({"block": [block] * len(numbers), "slice": numbers, "keys": blobs[0], "counts": blobs[1]})
 
     return blocks.mapInArrow(ask, "block long, slice long, keys binary, counts binary")
 
 
 def _totals(asked: pa.Table) -> pa.Table:
     """For each block that asks a slice the totals of its hashes; the first row also holds the slice's own sums."""
-    keys = [from_bytes(part) for part in asked["keys"].to_pylist()]
+    keys = [np.cumsum(from_bytes(part)) for part in asked["keys"].to_pylist()]
     counts = np.concatenate([from_bytes(part) for part in asked["counts"].to_pylist()])
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(at, counts, len(distinct)).astype(np.int64)
