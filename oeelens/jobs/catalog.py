@@ -88,4 +88,7 @@ BATCH_JOBS = {
     "landing_full_run": landing.landing_full_run,
     "fact_incremental_upsert": runs.fact_incremental_upsert,
     "tester_silent_spans": dimensions.tester_silent_spans,
+    "device_yield_control": trends.device_yield_control,
+    "tester_device_separation": trends.tester_device_separation,
+    "mistyped_id_matches": dimensions.mistyped_id_matches,
 }

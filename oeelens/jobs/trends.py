@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oeelens.jobs.rows import eligible, oee_metrics
-from oeelens.operators import kpis, quality, trends
+from oeelens.operators import effects, kpis, quality, trends
 from oeelens.session import materialize
 from oeelens.sources import tables
 
@@ -165,3 +165,27 @@ def oee_loss_waterfall(spark: SparkSession, tables_dir: str) -> DataFrame:
         "productive_min",
         "weighted_oee",
     )
+
+
+def device_yield_control(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Control chart of weekly yield per device, each repeated fact row counted once."""
+    # A row whose test time is filled with the mean doesn't repeat one that was loaded with it.
+    fact = tables.fact(spark, tables_dir).withColumn("untimed", F.col("avg_test_time_sec").isNull())
+    return trends.yield_control(quality.trusted_rows(quality.classify(fact)).distinct()).select(
+        "device",
+        "week_start",
+        "units_tested",
+        "units_out",
+        "yield",
+        "centre",
+        "lower_limit",
+        "upper_limit",
+        "signal",
+        "weeks_below",
+    )
+
+
+def tester_device_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tester's performance adjusted for its devices, and each device's for its testers."""
+    found = effects.separated_effects(eligible(spark, tables_dir))
+    return found.withColumnsRenamed({"adjusted": "adjusted_performance", "raw": "raw_performance"})

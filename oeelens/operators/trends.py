@@ -364,3 +364,36 @@ def loss_waterfall(eligible: DataFrame, key: str = "tester_id") -> DataFrame:
         "weighted_oee",
         F.when(F.col("planned_min") > 0, F.col("productive_min") / F.col("planned_min")),
     )
+
+
+def yield_control(trusted: DataFrame) -> DataFrame:
+    """Weekly yield per device against control limits that allow for the week's units.
+
+    Rows are trusted rows without exact repeats. A week's yield is measured in standard errors of
+    a yield at the device's overall mean; the limits lie three times the usual step between
+    neighbouring weeks from that mean, so neither a small week nor a device that always varies
+    more than chance raises a signal. ``weeks_below`` counts the weeks in a row, up to this one,
+    with a yield below the mean. A device with one week, or without failed or without good
+    units, has no limits.
+    """
+    weekly = trusted.groupBy("device", week_start("date").alias("week_start")).agg(
+        F.sum("units_tested").cast("long").alias("units_tested"), F.sum("units_out").cast("long").alias("units_out")
+    )
+    device = Window.partitionBy("device")
+    in_order = device.orderBy("week_start")
+    centre, share = F.col("centre"), F.col("yield")
+    charted = (
+        weekly.withColumn("yield", F.col("units_out") / F.col("units_tested"))
+        .withColumn("centre", F.sum("units_out").over(device) / F.sum("units_tested").over(device))
+        .withColumn("error", F.sqrt(centre * (1 - centre) / F.col("units_tested")))
+        .withColumn("z", F.when(F.col("error") > 0, (share - centre) / F.col("error")))
+        .withColumn("step", F.abs(F.col("z") - F.lag("z").over(in_order)))
+        .withColumn("week", F.row_number().over(in_order))
+        .withColumn("last_not_below", F.max(F.when(share >= centre, F.col("week"))).over(in_order))
+    )
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    width = 3 * F.avg("step").over(whole) / 1.128 * F.col("error")
+    limits = charted.withColumn("lower_limit", centre - width).withColumn("upper_limit", centre + width)
+    signal = F.when(share < F.col("lower_limit"), "LOW").when(share > F.col("upper_limit"), "HIGH")
+    below = F.col("week") - F.coalesce("last_not_below", F.lit(0))
+    return limits.withColumn("signal", signal).withColumn("weeks_below", below.cast("long"))
