@@ -8,8 +8,11 @@ reaches it, and the mixed corpus is sorted by that position.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +25,8 @@ Phase = tuple[float, Sequence[float]]
 # Documents of a source are numbered in this many separate ranges, so a source that holds
 # most of the corpus is still worked on by many tasks.
 RANGE_BITS = 12
+# The last words of each source come from documents chosen by size to meet the target.
+EXACT_WORDS = 1 << 15
 _TINY = 1e-300
 
 
@@ -73,22 +78,39 @@ def _moment(phases: Sequence[Phase], demand: Column) -> Column:
 
 
 def fill_gap(gap: float, counts: Mapping[int, int]) -> dict[int, int]:
-    """How many documents of each size to add so that their words come near to ``gap``.
+    """How many documents of each size to add so that their words come as near to ``gap`` as they can.
 
-    The longest that fit go first. At every size, one more document that ends above the gap is
-    weighed against what the shorter ones leave open. No further document would come nearer.
+    ``counts`` holds the number of documents per size. Of a gap above ``EXACT_WORDS``, the longest
+    documents that fit take the part above it. What is left is chosen among all sums that the
+    other documents can reach; of two equally near ones the smaller is taken.
     """
-    taken: dict[int, int] = {}
-    above, least, left = taken, gap, gap
-    for size in sorted(counts, reverse=True):
-        number = min(counts[size], int(left // size))
-        over = (number + 1) * size - left
-        if number < counts[size] and over < least:
-            above, least = taken | {size: number + 1}, over
+    taken: dict[int, int] = defaultdict(int)
+    left, longest_first = gap, sorted(counts, reverse=True)
+    for size in longest_first:
+        number = min(counts[size], int(left // size), max(0, math.ceil((left - EXACT_WORDS) / size)))
         if number:
-            taken[size] = number
-            left -= number * size
-    return taken if left <= least else above
+            taken[size], left = number, left - number * size
+    # Sums from twice the gap on are no nearer than none. ``last`` is the part added last for each sum.
+    limit, nearest, parts = int(2 * left) + 2, math.ceil(left - 0.5), []
+    reached, last = np.zeros(limit, bool), np.zeros(limit, np.int32)
+    reached[0] = True
+    for size in longest_first:
+        open_, number = min(counts[size] - taken.get(size, 0), limit // size), 1
+        while open_ and not reached[nearest]:
+            number = min(number, open_)
+            words = size * number
+            new = reached[: max(limit - words, 0)] & ~reached[words:]
+            last[words:][new] = len(parts)
+            reached[words:] |= new
+            parts.append((size, number))
+            open_, number = open_ - number, 2 * number
+    sums = np.nonzero(reached)[0]
+    words = int(sums[np.abs(sums - left).argmin()])
+    while words:
+        size, number = parts[last[words]]
+        taken[size] += number
+        words -= size * number
+    return dict(taken)
 
 
 def _filling_documents(placed: DataFrame) -> DataFrame:
@@ -96,7 +118,7 @@ def _filling_documents(placed: DataFrame) -> DataFrame:
 
     Columns: ``filling`` (the row's number) and ``filled_upto`` (words of its source up to its
     end). Only the number of documents per size is gathered for a source, and only for sizes
-    below twice the gap, which is shorter than the first document that didn't fit.
+    below twice the gap, which exceeds ``EXACT_WORDS`` by less than the next document.
     """
     gaps = placed.groupBy(F.col("source").alias("of")).agg(
         F.max("target").alias("full"),
@@ -146,8 +168,8 @@ def plan_mix(rows: DataFrame, phases: Sequence[Phase], share: float, repeats: in
     """How often and when each of ``rows`` (``row_no``, ``source``, ``size``, ``tie``) is used.
 
     Documents of a source come in the order of the hash ``tie``. All are used as often as
-    fits in the target; the rest is filled by one more use of the first ones and then of those
-    later ones that still fit, until no other document brings the source nearer to its target.
+    fits in the target. One more use of the first ones fills the rest up to its last
+    ``EXACT_WORDS``, which go to those others that together come nearest to the target.
     """
     ranges = F.shiftrightunsigned("tie", 64 - RANGE_BITS).alias("range")
     targets = source_targets(rows, phases, share, repeats)
@@ -158,6 +180,7 @@ def plan_mix(rows: DataFrame, phases: Sequence[Phase], share: float, repeats: in
     )
     within = Window.partitionBy("source", "range").orderBy("tie", "size", "row_no").rowsBetween(Window.unboundedPreceding, 0)
     whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
+    chosen = F.when(F.col("size") > 0, EXACT_WORDS).otherwise(0)
     placed = stored(
         rows.select("*", ranges)
         .withColumn("upto", F.sum("size").over(within))
@@ -167,7 +190,7 @@ def plan_mix(rows: DataFrame, phases: Sequence[Phase], share: float, repeats: in
         .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
         .withColumn("whole", whole)
         .withColumn("rest", F.col("target") - whole * F.col("source_size"))
-        .withColumn("first", (F.col("upto") <= F.col("rest")) & (F.col("whole") < repeats))
+        .withColumn("first", (F.col("upto") <= F.col("rest") - chosen) & (F.col("whole") < repeats))
         .drop("of"),
         "mix",
     )

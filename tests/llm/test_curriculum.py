@@ -54,7 +54,7 @@ def test_targets_and_uses(spark):
 
 
 def test_small_sources_come_as_near_as_they_can(spark):
-    """Invented sources of ten texts, some long: no unused text would bring one nearer to its target."""
+    """Invented sources of ten texts, some long: no other choice of texts ends nearer to the target."""
     rng = random.Random(5)
     rows = [(i, "w " * int(rng.lognormvariate(3, 1.5)), f"s{i % 40:02}") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -63,14 +63,21 @@ def test_small_sources_come_as_near_as_they_can(spark):
         assert all(0 <= p <= 1 for p in r.positions)
         of_source[r.source].append(r)
     for used in of_source.values():
-        miss = used[0].target - sum(r.taken for r in used)
-        assert all(abs(miss - r.size) >= abs(miss) - 1e-6 for r in used if r.uses < used[0].target / used[0].source_size)
+        target, sums = used[0].target, {0}
+        whole = target // used[0].source_size
+        for r in used:
+            sums |= {words + r.size for words in sums}
+        best = min(abs(whole * used[0].source_size + words - target) for words in sums) if whole < 2 else 0
+        assert abs(target - sum(r.taken for r in used)) == pytest.approx(best, abs=1e-6)
 
 
 def test_filling_a_gap():
     assert fill_gap(100, {150: 1, 60: 1, 30: 2, 7: 5}) == {60: 1, 30: 1, 7: 1}
     assert fill_gap(100, {101: 1, 60: 1}) == {101: 1}
     assert fill_gap(10, {4: 9}) == {4: 2} and fill_gap(11, {4: 9}) == {4: 3} and fill_gap(10, {}) == {}
+    assert fill_gap(100, {70: 1, 50: 2, 3: 1}) == {50: 2}  # not the longest first
+    many = fill_gap(1_000_000.4, {40_000: 3} | dict.fromkeys(range(500, 2000), 1))
+    assert sum(size * number for size, number in many.items()) == 1_000_000
 
 
 def test_weights_that_change_over_time(spark):
