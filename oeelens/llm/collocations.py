@@ -251,6 +251,10 @@ def collocations(
         .select("lang", "phrase", "a", "n", lowest_cut().alias("cut"))
         .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
+    # Only the best of each part of a language's phrases can be among its best.
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    in_part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SPREAD))).orderBy(*order)
+    best_of_parts = scored.withColumn("rank", F.row_number().over(in_part)).where(F.col("rank") <= top)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    ranked = best_of_parts.withColumn("rank", rank.cast("long")).where(F.col("rank") <= top)
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
