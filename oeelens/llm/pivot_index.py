@@ -3,9 +3,11 @@
 Each vector is represented by its nearest pivots in order. Near vectors see the pivots in
 nearly the same order, so candidates are ranked by how far the pivots' places are apart in
 the two orders (Spearman's footrule), read from inverted files that list, for each pivot, the
-vectors near it. The best-ranked candidates are compared on their original vectors first. Of
-the others, only those are left out that the pivots prove to be farther than the neighbours
-found: the angle between two vectors is at least the difference of their angles to a pivot.
+vectors near it. A query is compared with the original vectors in this order, window by window,
+and stops after a window that holds no nearer neighbour.
+
+Near copies see the pivots alike and would crowd out other candidates. They are ranked as one
+representative, and compared one by one when its turn comes.
 """
 
 from __future__ import annotations
@@ -22,14 +24,12 @@ from oeelens.llm.blocks import best, matrix, search_in_blocks, usable
 from oeelens.llm.segment_search import own_places
 from oeelens.llm.tables import stored
 
-PIVOTS = 256
-NEAREST = 128
-# The share of each block that is compared on original vectors first, and the least number.
-RERANKED, RERANKED_LEAST = 0.1, 100
-# Vectors are ruled out by their angles to this many pivots, those nearest to the query.
-BOUNDING = 16
-# Rounding moves an angle between near vectors, and a cosine, by less than this.
-ANGLE_SLACK, COSINE_SLACK = 1e-6, 1e-12
+PIVOTS, SAMPLED = 256, 2048
+NEAREST = 96
+# The share of a block's groups that a query is compared with at once, and the least number.
+WINDOW, LEAST_WINDOW = 0.05, 100
+# Vectors with at least this cosine to a representative are its near copies.
+COPY = 0.95
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -51,25 +51,76 @@ def inverted_files(orders: np.ndarray, pivots: int) -> list[tuple[np.ndarray, np
     return [(vectors[a:b], places[a:b]) for a, b in zip(edges, edges[1:])]
 
 
-def footrule_candidates(order: np.ndarray, files: list, count: int) -> np.ndarray:
-    """How much nearer than ``len(order)`` places, summed over the pivots two orders share."""
-    shared = np.zeros(count, np.int64)
+def footrule_nearness(order: np.ndarray, files: list, count: int) -> np.ndarray:
+    """How near each vector's order is to ``order``: the largest footrule distance less the actual
+    one, halved. Pivots that are missing from an order stand at its end."""
+    nearness = np.zeros(count, np.int64)
     for place, pivot in enumerate(order):
         vectors, places = files[pivot]
-        shared[vectors] += len(order) - np.abs(places - place)
-    return shared
+        nearness[vectors] += len(order) - np.maximum(places, place)
+    return nearness
+
 
+def representatives(units: np.ndarray, nearest: np.ndarray) -> np.ndarray:
+    """For each vector the place of the one it is a near copy of, or its own.
 
-def angles(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The angle between each of ``vectors`` and each of ``others``, all of length 1."""
-    return np.arccos((vectors @ others.T).clip(-1, 1))
+    Only vectors with the same nearest pivot are compared, so copies may have a few representatives.
+    """
+    found = np.arange(len(units))
+    by_pivot = np.argsort(nearest, kind="stable")
+    for left in np.split(by_pivot, np.nonzero(np.diff(nearest[by_pivot]))[0] + 1):
+        while len(left) > 1:
+            first, left = left[0], left[1:]
+            copies = units[left] @ units[first] >= COPY
+            found[left[copies]] = first
+            left = left[~copies]
+    return found
+
+
+class PivotBlock:
+    """A block of vectors of length 1, searched through the pivot orders of its representatives."""
+
+    def __init__(self, units: np.ndarray, orders: np.ndarray, pivots: int) -> None:
+        heads, self.group = np.unique(representatives(units, orders[:, 0]), return_inverse=True)
+        self.units, self.groups = units, len(heads)
+        self.files = inverted_files(orders[heads], pivots)
+
+    def candidates(self, query: np.ndarray, order: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of all vectors that ``query`` was compared with, but for its ``own`` place."""
+        nearness = footrule_nearness(order, self.files, self.groups)
+        turn = np.empty(self.groups, np.int64)
+        turn[np.argsort(-nearness, kind="stable")] = np.arange(self.groups)
+        window = max(LEAST_WINDOW, int(WINDOW * self.groups))
+        turns = turn[self.group] // window
+        places, scores, least = np.empty(0, np.int64), np.empty(0), -np.inf
+        for n in range(-(-self.groups // window)):
+            others = np.nonzero(turns == n)[0]
+            others = others[others != own]
+            cosines = (self.units[others] * query).sum(axis=1)
+            places, scores = np.concatenate([places, others]), np.concatenate([scores, cosines])
+            if len(scores) > k and not (cosines > least).any():
+                break
+            if len(scores) >= k:
+                least = np.partition(scores, -k)[-k]
+        return places, scores
+
+
+def distinct_pivots(units: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` vectors that are no near copies of each other; copies tell nothing apart."""
+    pivots = units[:1]
+    for unit_vector in units[1:]:
+        if len(pivots) == count:
+            break
+        if (pivots @ unit_vector).max() < COPY:
+            pivots = np.vstack([pivots, unit_vector])
+    return pivots
 
 
 def sample_pivots(index: DataFrame, size: int, count: int) -> np.ndarray:
-    """Up to ``count`` different vectors of a size, chosen by hash: all that leaves the cluster."""
+    """Up to ``count`` pivots from ``SAMPLED`` vectors of a size, chosen by hash: all that leaves the cluster."""
     different = index.where(F.col("size") == size).select("vector").distinct()
-    rows = different.orderBy(F.xxhash64("vector"), "vector").limit(count).collect()
-    return unit(np.array([row["vector"] for row in rows], float))
+    rows = different.orderBy(F.xxhash64("vector"), "vector").limit(SAMPLED).collect()
+    return distinct_pivots(unit(np.array([row["vector"] for row in rows], float)), count)
 
 
 def nearest_by_pivots(
@@ -79,7 +130,7 @@ def nearest_by_pivots(
 
     Result: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score`` (the cosine of the original
     vectors in double precision); equal scores go by smaller id, null last. All rows are
-    indexed; pivots are a sample of ``PIVOTS`` vectors per vector length. Rows whose vector is
+    indexed; ``PIVOTS`` pivots per vector length come from a sample. Rows whose vector is
     null, empty, zero or holds a null or non-finite component take no part, and vectors of
     different lengths aren't compared. Repeated rows are rows of their own.
     """
@@ -107,28 +158,12 @@ def nearest_by_pivots(
                 yield from own.append_column("pivots", lists).to_batches()
 
     def search(asked: pa.Table, vectors: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-        components, ids = matrix(vectors["vector"]), vectors["vec_id"]
-        units, queries, own = unit(components), unit(matrix(asked["vector"])), own_places(asked, vectors)
-        files = inverted_files(matrix(vectors["pivots"]), PIVOTS)
-        common = pivots[vectors["size"][0].as_py()]
-        of_vectors, of_queries = angles(common, units), angles(queries, common)
-        by_id = np.lexsort((ids.fill_null(0).to_numpy(), ids.is_null().to_numpy()))
-        reranked = max(RERANKED_LEAST, k, int(RERANKED * len(units)))
+        ids = vectors["vec_id"]
+        block = PivotBlock(unit(matrix(vectors["vector"])), matrix(vectors["pivots"]), PIVOTS)
+        queries, orders, own = unit(matrix(asked["vector"])), matrix(asked["pivots"]), own_places(asked, vectors)
         found = []
-        for query, place, near, seen in zip(queries, own, matrix(asked["pivots"]), of_queries):
-            shared = footrule_candidates(near, files, len(units))
-            places = by_id[np.argsort(-shared[by_id], kind="stable")]
-            places = places[places != place]
-            places, others = places[:reranked], places[reranked:]
-            scores = (units[places] * query).sum(axis=1)
-            if len(others):
-                least = np.partition(scores, -k)[-k]
-                bounding = near[:BOUNDING]
-                apart = np.abs(of_vectors[bounding] - seen[bounding, None]).max(axis=0)
-                others = others[apart[others] <= np.arccos(min(least, 1)) + ANGLE_SLACK]
-                others = others[units[others] @ query >= least - COSINE_SLACK]
-                places = np.concatenate([places, others])
-                scores = np.concatenate([scores, (units[others] * query).sum(axis=1)])
+        for query, order, place in zip(queries, orders, own):
+            places, scores = block.candidates(query, order, place, k)
             chosen = best(scores, ids, places, k)
             found.append((places[chosen], scores[chosen]))
         return found

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from oeelens.llm import blocks
+from oeelens.llm import blocks, pivot_index
 from oeelens.llm.pivot_index import nearest_by_pivots
 from oeelens.llm.segment_search import segment_statistics, top_inner_products
 
@@ -116,6 +116,27 @@ def test_pivot_search_among_near_copies(spark):
     assert {q: [i for i, _ in found] for q, found in got.items()} == {q: nearest[q].tolist() for q in range(0, 1800, 10)}
 
 
+@pytest.mark.parametrize("copies, most_compared", [(0, 0.15), (1500, 0.3)])
+def test_pivots_find_neighbours_among_few_vectors(copies, most_compared):
+    """Invented vectors without any groups, the hardest case, alone and with a third near copies of one."""
+    rng = np.random.default_rng(11)
+    vectors = rng.normal(size=(3000, 64))
+    units = pivot_index.unit(np.vstack([vectors, vectors[0] + 0.02 * rng.normal(size=(copies, 64))]))
+    units = units[rng.permutation(len(units))]
+    pivots = pivot_index.distinct_pivots(units[: pivot_index.SAMPLED], pivot_index.PIVOTS)
+    orders = pivot_index.pivot_orders(units, pivots, pivot_index.NEAREST)
+    block = pivot_index.PivotBlock(units, orders, pivot_index.PIVOTS)
+    hits, compared, asked = 0, 0, range(0, len(units), 20)
+    for query in asked:
+        places, scores = block.candidates(units[query], orders[query], query, 5)
+        cosines = units @ units[query]
+        cosines[query] = -2
+        hits += len({*places[np.argsort(-scores)[:5]]} & {*np.argsort(-cosines)[:5]})
+        compared += len(places)
+    assert hits >= 0.95 * 5 * len(asked)
+    assert compared <= most_compared * len(asked) * len(units)
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], SCHEMA)
     assert top_inner_products(table, F.col("embedding"), F.lit(True), 5).count() == 0
