@@ -91,4 +91,5 @@ BATCH_JOBS = {
     "device_yield_control": trends.device_yield_control,
     "tester_device_separation": trends.tester_device_separation,
     "mistyped_id_matches": dimensions.mistyped_id_matches,
+    "performance_level_periods": trends.performance_level_periods,
 }

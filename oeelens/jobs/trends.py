@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oeelens.jobs.rows import eligible, oee_metrics
-from oeelens.operators import effects, kpis, quality, trends
+from oeelens.operators import effects, kpis, level_changes, quality, trends
 from oeelens.session import materialize
 from oeelens.sources import tables
 
@@ -189,3 +189,8 @@ def tester_device_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each tester's performance adjusted for its devices, and each device's for its testers."""
     found = effects.separated_effects(eligible(spark, tables_dir))
     return found.withColumnsRenamed({"adjusted": "adjusted_performance", "raw": "raw_performance"})
+
+
+def performance_level_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each tester or device kept its level of performance."""
+    return level_changes.level_periods(eligible(spark, tables_dir))

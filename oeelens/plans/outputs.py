@@ -39,8 +39,8 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def read_finished_slices(spark: SparkSession, path: str) -> DataFrame | None:
-    """The slices (``<path>/<column>=<value>``) whose write was completed, or None without any.
+def finished_slices(spark: SparkSession, path: str) -> list[str]:
+    """Folders ``<path>/<column>=<value>`` whose write was completed.
 
     Spark leaves a ``_SUCCESS`` file as the last step of a write; a slice without it may hold
     only some of its rows.
@@ -48,5 +48,10 @@ def read_finished_slices(spark: SparkSession, path: str) -> DataFrame | None:
     jvm, hadoop = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
     found = pattern.getFileSystem(hadoop).globStatus(pattern) or []
-    slices = [status.getPath().getParent().toString() for status in found]
+    return [status.getPath().getParent().toString() for status in found]
+
+
+def read_finished_slices(spark: SparkSession, path: str) -> DataFrame | None:
+    """The finished slices of ``path`` as one table, or None without any."""
+    slices = finished_slices(spark, path)
     return spark.read.option("basePath", path).parquet(*slices) if slices else None

@@ -7,7 +7,7 @@ restarts:
   to a ``foreachBatch`` sink that writes the batch's updated groups under
   ``updates/batch_id=<n>``. A batch replayed after a failure carries the same id and
   overwrites its own folder, so nothing is counted twice; the current value of a group
-  is its row from the latest batch;
+  is its row from the latest batch, and ``compaction`` keeps the number of folders in bounds;
 * row outputs (late rows) use the Parquet file sink, whose commit log is exactly-once;
 * progress lives in the checkpoint folder given by the caller.
 
@@ -16,7 +16,7 @@ No stream here keeps a whole-table mean: a missing test time makes its row MISSI
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -35,6 +35,7 @@ from oeelens.operators.landing import DELIVERY, needs_quarantine, typed_rows
 from oeelens.operators.quality import quality_label
 from oeelens.plans.landing_load import TYPED_COLUMNS, typed_schema
 from oeelens.plans.outputs import read_if_exists
+from oeelens.streaming.compaction import current_updates
 
 
 def _batch_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -55,13 +56,6 @@ def _start(stream: DataFrame, checkpoint: str, *, sink: Callable | None = None,
     return writer.format("parquet").option("path", path).start()
 
 
-def latest_groups(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The current row of each group: the one written by the latest batch."""
-    values = [c for c in updates.columns if c not in (*keys, "batch_id")]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def stream_label() -> Column:
     """OK, MISSING_DATA or BAD_DATA without a mean fill: a null test time is missing."""
     return quality_label()
@@ -116,8 +110,8 @@ def start_daily_heartbeat(
     return [heartbeat, late]
 
 
-def daily_heartbeat_table(updates: DataFrame) -> DataFrame:
-    current = latest_groups(updates, ("date", "tester_id"))
+def daily_heartbeat_table(current: DataFrame) -> DataFrame:
+    """The heartbeat's figures from the current row of each date and tester."""
     return current.select(
         "date",
         "tester_id",
@@ -134,14 +128,14 @@ def run_daily_heartbeat(fact_stream: DataFrame, devices: DataFrame, out_dir: str
     for q in start_daily_heartbeat(fact_stream, devices, out_dir, checkpoint_dir):
         q.awaitTermination()
     spark = fact_stream.sparkSession
-    updates = read_if_exists(spark, f"{out_dir}/updates")
-    if updates is None:
+    current = current_updates(spark, out_dir, ("date", "tester_id"))
+    if current is None:
         return spark.createDataFrame(
             [],
             "date date, tester_id string, avg_availability double, avg_oee double, "
             "units_tested bigint, units_out bigint, rows bigint",
         )
-    return daily_heartbeat_table(updates)
+    return daily_heartbeat_table(current)
 
 
 # --- quality monitor ------------------------------------------------------------------
@@ -181,12 +175,11 @@ def start_quality_monitor(
 def run_quality_monitor(fact_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
     start_quality_monitor(fact_stream, out_dir, checkpoint_dir).awaitTermination()
     spark = fact_stream.sparkSession
-    updates = read_if_exists(spark, f"{out_dir}/updates")
-    if updates is None:
+    current = current_updates(spark, out_dir, ("load_day",))
+    if current is None:
         return spark.createDataFrame(
             [], "load_day date, rows bigint, ok_rows bigint, missing_rows bigint, bad_rows bigint"
         )
-    current = latest_groups(updates, ("load_day",))
     return current.select(
         F.col("load_day").cast("date").alias("load_day"),
         *[F.col(c).cast("long").alias(c) for c in ("rows", "ok_rows", "missing_rows", "bad_rows")],
