@@ -91,5 +91,6 @@ BATCH_JOBS = {
     "device_yield_control": trends.device_yield_control,
     "tester_device_separation": trends.tester_device_separation,
     "mistyped_id_matches": dimensions.mistyped_id_matches,
+    "gate_limit_replay": landing.gate_limit_replay,
     "performance_level_periods": trends.performance_level_periods,
 }

@@ -2,8 +2,8 @@
 
 Each ``sql/<job>.sql`` states in DuckDB SQL what the job of that name returns, over the
 tables registered as views under their own names. Shared steps live in prefix files of
-common table expressions (``metric_path``, ``landing_fields``, ``stream_rows``,
-``dataset_checks``); a job file that starts with a comma continues the prefix's ``WITH``
+common table expressions (``metric_path``, ``landing_fields``, ``landing_rates``,
+``stream_rows``, ``dataset_checks``); a job file that starts with a comma continues the prefix's ``WITH``
 list, one that starts with ``WITH`` stands alone, and any other is the final ``SELECT``.
 """
 
@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from importlib import resources
 
-PREFIXES = ("metric_path", "landing_fields", "stream_rows", "dataset_checks")
+PREFIXES = ("metric_path", "landing_fields", "landing_rates", "stream_rows", "dataset_checks")
 
 # Jobs whose SQL builds on a prefix other than the metric path.
 PREFIX_OF = {
     "landing_rows_typed": "landing_fields",
     "landing_incremental_load": "landing_fields",
-    "landing_file_verdicts": "landing_fields",
     "streaming_landing_ingest": "landing_fields",
     "coerce_numeric": "landing_fields",
     "coerce_date": "landing_fields",
@@ -29,8 +28,12 @@ PREFIX_OF = {
     "batch_release_gate": "dataset_checks",
 }
 
-# The full run needs both the gate checks and the KPI path.
-COMBINED = {"oee_full_run": ("dataset_checks", "metric_path")}
+# Jobs whose SQL builds on two prefixes.
+COMBINED = {
+    "oee_full_run": ("dataset_checks", "metric_path"),
+    "landing_file_verdicts": ("landing_fields", "landing_rates"),
+    "gate_limit_replay": ("landing_fields", "landing_rates"),
+}
 
 
 def _text(name: str) -> str:
