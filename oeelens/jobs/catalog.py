@@ -92,5 +92,6 @@ BATCH_JOBS = {
     "tester_device_separation": trends.tester_device_separation,
     "mistyped_id_matches": dimensions.mistyped_id_matches,
     "gate_limit_replay": landing.gate_limit_replay,
+    "kpi_report_versions": runs.kpi_report_versions,
     "performance_level_periods": trends.performance_level_periods,
 }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oeelens.jobs.validation import contracts_by_dataset, frames_by_dataset
 from oeelens.operators import metrics, quality
-from oeelens.plans import fact_loads, fact_writes, full_run
+from oeelens.plans import fact_loads, fact_writes, full_run, report_versions
 from oeelens.session import new_work_dir
 from oeelens.sources import tables
 
@@ -52,3 +52,9 @@ def fact_incremental_upsert(spark: SparkSession, tables_dir: str, out_dir: str |
     """Load the fact month by month of its load time; returns what each load changed per test date."""
     root = out_dir or new_work_dir(spark, "fact_loads")
     return fact_loads.load_by_month(tables.fact(spark, tables_dir), root)
+
+
+def kpi_report_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of the monthly KPIs, as the reports of later months revised them."""
+    path = f"{out_dir or new_work_dir(spark, 'report_versions')}/reports"
+    return report_versions.write_report_versions(tables.fact(spark, tables_dir), tables.devices(spark, tables_dir), path)
