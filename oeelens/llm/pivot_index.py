@@ -43,22 +43,20 @@ def pivot_orders(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.nd
     return np.argsort(-(unit(vectors) @ pivots.T), axis=1, kind="stable")[:, :nearest].astype(np.int32)
 
 
-def inverted_files(orders: np.ndarray, pivots: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each pivot the vectors that have it among their nearest, and its place there."""
-    by_pivot = np.argsort(orders, axis=None, kind="stable")
-    edges = np.searchsorted(orders.ravel()[by_pivot], np.arange(pivots + 1))
-    vectors, places = np.divmod(by_pivot, orders.shape[1])
-    return [(vectors[a:b], places[a:b]) for a, b in zip(edges, edges[1:])]
+def inverted_files(orders: np.ndarray, pivots: int) -> np.ndarray:
+    """For each pivot its place in the order of every vector; where it is missing, the end.
+
+    Orders hold a good part of all pivots, so full rows are faster to read than lists of vectors.
+    """
+    files = np.full((pivots, len(orders)), orders.shape[1], np.int16)
+    files[orders.T, np.arange(len(orders))] = np.arange(orders.shape[1], dtype=np.int16)[:, None]
+    return files
 
 
-def footrule_nearness(order: np.ndarray, files: list, count: int) -> np.ndarray:
-    """How near each vector's order is to ``order``: the largest footrule distance less the actual
-    one, halved. Pivots that are missing from an order stand at its end."""
-    nearness = np.zeros(count, np.int64)
-    for place, pivot in enumerate(order):
-        vectors, places = files[pivot]
-        nearness[vectors] += len(order) - np.maximum(places, place)
-    return nearness
+def footrule_farness(order: np.ndarray, files: np.ndarray) -> np.ndarray:
+    """How far each vector's order is from ``order``: half the footrule distance, but for a constant."""
+    places = np.arange(len(order), dtype=np.int16)
+    return np.maximum(files[order], places[:, None]).sum(axis=0, dtype=np.int32)
 
 
 def representatives(units: np.ndarray, nearest: np.ndarray) -> np.ndarray:
@@ -87,9 +85,8 @@ class PivotBlock:
 
     def candidates(self, query: np.ndarray, order: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of all vectors that ``query`` was compared with, but for its ``own`` place."""
-        nearness = footrule_nearness(order, self.files, self.groups)
         turn = np.empty(self.groups, np.int64)
-        turn[np.argsort(-nearness, kind="stable")] = np.arange(self.groups)
+        turn[np.argsort(footrule_farness(order, self.files), kind="stable")] = np.arange(self.groups)
         window = max(LEAST_WINDOW, int(WINDOW * self.groups))
         turns = turn[self.group] // window
         places, scores, least = np.empty(0, np.int64), np.empty(0), -np.inf
